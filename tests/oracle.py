@@ -1,0 +1,66 @@
+"""Compare a Spark DataFrame with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6) + 0.0
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "item"):
+        return _norm(v.item())
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
+def spark_rows(df, columns):
+    return sorted((tuple(_norm(r[c]) for c in columns) for r in df.collect()), key=_key)
+
+
+def duck_rows(con, sql, columns):
+    rel = con.sql(sql)
+    names = rel.columns
+    out = []
+    for r in rel.fetchall():
+        d = dict(zip(names, r))
+        out.append(tuple(_norm(d[c]) for c in columns))
+    return sorted(out, key=_key)
+
+
+def assert_same(df, con, sql, columns=None):
+    columns = columns or df.columns
+    got = spark_rows(df, columns)
+    want = duck_rows(con, sql, columns)
+    assert len(got) == len(want), f"row counts differ: spark {len(got)} duckdb {len(want)}"
+    for g, w in zip(got, want):
+        assert g == w, f"first difference:\n spark  {g}\n duckdb {w}"
