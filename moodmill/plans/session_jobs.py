@@ -115,3 +115,150 @@ def read_session(spark: SparkSession, data_dir: str, session_id: str | None = No
     if session_id is None:
         session_id = posts.agg(F.max("session_id")).first()[0]
     return read_session_rows(posts, session_id)
+
+
+# Reference SQL (DuckDB dialect) stating what the session jobs return.
+
+STORED_POSTS_SQL = r"""
+SELECT *, timezone('UTC', try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y')) AS event_time
+FROM (SELECT DISTINCT * FROM session_posts)
+"""
+
+BATCH_DIAGNOSTICS_SQL = r"""
+WITH p AS (SELECT session_id, batch_id, epoch(min(event_time))::BIGINT AS created_at_unix,
+                  count(text) AS count
+           FROM (""" + STORED_POSTS_SQL + r""") GROUP BY 1, 2),
+b AS (SELECT session_id, batch_id, min(processed_at) AS processed_at, count(*) AS writes
+      FROM session_batches GROUP BY 1, 2)
+SELECT b.session_id, b.batch_id, p.created_at_unix, coalesce(p.count, 0) AS count,
+       b.processed_at, b.writes,
+       CAST(floor(epoch_us(b.processed_at) / 1e6) AS BIGINT) - p.created_at_unix AS latency
+FROM b LEFT JOIN p USING (session_id, batch_id)
+"""
+
+LATENCY_SERIES_SQL = r"""
+SELECT session_id, batch_id, count AS batch_count,
+       sum(count) OVER (PARTITION BY session_id ORDER BY batch_id
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_count,
+       latency
+FROM (""" + BATCH_DIAGNOSTICS_SQL + r""")
+"""
+
+POST_RATE_SQL = r"""
+SELECT session_id, date_trunc('minute', event_time) AS minute, count(*) AS posts
+FROM (""" + STORED_POSTS_SQL + r""") WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+RUNNING_TOTAL_SQL = r"""
+SELECT session_id, minute, posts,
+       sum(posts) OVER (PARTITION BY session_id ORDER BY minute
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_posts
+FROM (""" + POST_RATE_SQL + r""")
+"""
+
+_CLASS_MIX = r"""count(*) AS posts,
+       count(*) FILTER (WHERE label = 0) AS negative,
+       count(*) FILTER (WHERE label = 1) AS neutral,
+       count(*) FILTER (WHERE label = 2) AS positive"""
+
+_PCT = r"""negative * 100.0 / posts AS pct_negative, neutral * 100.0 / posts AS pct_neutral,
+       positive * 100.0 / posts AS pct_positive"""
+
+SENTIMENT_SHARE_SQL = r"""
+SELECT *, """ + _PCT + r""" FROM (
+  SELECT session_id, date_trunc('minute', event_time) AS minute, """ + _CLASS_MIX + r"""
+  FROM (""" + STORED_POSTS_SQL + r""") WHERE event_time IS NOT NULL GROUP BY 1, 2)
+"""
+
+CUMULATIVE_SENTIMENT_SQL = r"""
+SELECT label, count(*) AS posts, count(*) / sum(count(*)) OVER () AS share
+FROM (SELECT DISTINCT * FROM session_posts) GROUP BY 1
+"""
+
+GEO_DISTRIBUTION_SQL = r"""
+SELECT place_name, count(*) AS posts, avg(CAST(lon AS DOUBLE)) AS lon, avg(CAST(lat AS DOUBLE)) AS lat
+FROM (SELECT DISTINCT * FROM session_posts) WHERE place_name IS NOT NULL GROUP BY 1
+"""
+
+SENTIMENT_BY_GEOTAG_SQL = r"""
+SELECT *, """ + _PCT + r""" FROM (
+  SELECT place_name, """ + _CLASS_MIX + r"""
+  FROM (SELECT DISTINCT * FROM session_posts) WHERE place_name IS NOT NULL GROUP BY 1)
+"""
+
+SENTIMENT_BY_HASHTAG_SQL = r"""
+WITH t AS (SELECT unnest(list_distinct(list_transform(hashtags, lambda h: lower(h)))) AS hashtag, label
+           FROM (SELECT DISTINCT * FROM session_posts))
+SELECT *, """ + _PCT + r""" FROM (
+  SELECT hashtag, """ + _CLASS_MIX + r""" FROM t WHERE hashtag IS NOT NULL GROUP BY 1)
+"""
+
+GEOTAG_OPTIONS_SQL = r"""
+SELECT DISTINCT place_name AS option FROM session_posts WHERE place_name IS NOT NULL
+UNION SELECT 'All'
+"""
+
+SESSION_CATALOG_SQL = r"""
+WITH pb AS (SELECT session_id, batch_id, count(*) AS writes FROM session_batches GROUP BY 1, 2),
+s AS (SELECT session_id, min(processed_at) AS first_processed_at, max(processed_at) AS last_processed_at
+      FROM session_batches GROUP BY 1),
+r AS (SELECT session_id, count(*) AS batches, count(*) FILTER (WHERE writes > 1) AS replayed_batches
+      FROM pb GROUP BY 1),
+p AS (SELECT session_id, count(*) AS posts FROM (SELECT DISTINCT * FROM session_posts) GROUP BY 1),
+sr AS (SELECT session_id, count(*) AS stored_rows FROM session_posts GROUP BY 1)
+SELECT s.session_id, first_processed_at, last_processed_at, batches, replayed_batches,
+       coalesce(posts, 0) AS posts, coalesce(stored_rows, 0) AS stored_rows
+FROM s JOIN r USING (session_id) LEFT JOIN p USING (session_id) LEFT JOIN sr USING (session_id)
+"""
+
+SESSION_POST_TIMES_SQL = r"""
+SELECT session_id, batch_id, created_at,
+       epoch(try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y'))::BIGINT AS created_at_unix,
+       strftime(timezone('UTC', try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y')),
+                '%Y-%m-%d %H:%M:%S') AS created_at_timestamp
+FROM session_posts
+"""
+
+READ_CITIES_SQL = r"""
+SELECT DISTINCT regexp_replace(city, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS city FROM cities
+WHERE length(regexp_replace(city, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) > 0
+"""
+
+POSTS_IN_MONITORED_CITIES_SQL = r"""
+SELECT p.*, regexp_replace(split_part(place_name, ',', 1), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS city
+FROM session_posts p
+WHERE place_name IS NOT NULL
+  AND lower(regexp_replace(split_part(place_name, ',', 1), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+      IN (SELECT lower(city) FROM (""" + READ_CITIES_SQL + r"""))
+"""
+
+GEOTAG_FILTER_SQL = r"""
+SELECT * FROM session_posts
+WHERE place_name IN ('Brightwater, MN, United States', 'Redfern, NY, United States')
+"""
+
+KEYWORD_SEARCH_SQL = r"""
+SELECT * FROM session_posts WHERE contains(lower(text), 'delay')
+"""
+
+CITY_HOURLY_SENTIMENT_SQL = r"""
+WITH p AS (SELECT * FROM (""" + STORED_POSTS_SQL + r""")
+           WHERE event_time IS NOT NULL AND place_name IS NOT NULL),
+c AS (""" + READ_CITIES_SQL + r""")
+SELECT *, """ + _PCT + r""" FROM (
+  SELECT c.city, date_trunc('hour', event_time) AS hour, """ + _CLASS_MIX + r"""
+  FROM p JOIN c ON lower(regexp_replace(split_part(p.place_name, ',', 1), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+                   = lower(c.city)
+  GROUP BY 1, 2)
+"""
+
+KEYWORD_SENTIMENT_TREND_SQL = r"""
+SELECT *, """ + _PCT + r""" FROM (
+  SELECT date_trunc('hour', event_time) AS hour, """ + _CLASS_MIX + r"""
+  FROM (""" + STORED_POSTS_SQL + r""")
+  WHERE event_time IS NOT NULL AND contains(lower(text), 'delay') GROUP BY 1)
+"""
+
+READ_SESSION_SQL = r"""
+SELECT * FROM session_posts WHERE session_id = (SELECT max(session_id) FROM session_posts)
+"""
