@@ -12,8 +12,6 @@ that stems each distinct word of a batch once.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 _VOWELS = frozenset("aeiou")
 
 
@@ -152,7 +150,6 @@ def _step5(w: str) -> str:
     return w
 
 
-@lru_cache(maxsize=1 << 16)
 def stem(word: str) -> str:
     """Porter stem of one lower-case word."""
     if word is None or len(word) <= 2:

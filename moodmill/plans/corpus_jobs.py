@@ -21,7 +21,7 @@ MIN_DF = 3
 
 def corpus(spark: SparkSession, data_dir: str, name: str = "train_corpus") -> DataFrame:
     """A labelled corpus table in its declared six-column schema."""
-    df = read_table(spark, data_dir, name)
+    df = spread(read_table(spark, data_dir, name))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CORPUS_SCHEMA.fields])
 
 
@@ -60,7 +60,7 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tweet tokens without punctuation tokens and stop words."""
-    c = spread(corpus(spark, data_dir)).select(
+    c = corpus(spark, data_dir).select(
         "id", X.drop_punctuation(X.tweet_tokens("text")).alias("_tokens"))
     remover = StopWordsRemover(inputCol="_tokens", outputCol="tokens", stopWords=stopword_list(),
                                caseSensitive=False)
