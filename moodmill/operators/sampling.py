@@ -12,17 +12,20 @@ VALIDATION_SALT = "validation"
 
 
 def split_side(df: DataFrame, id_col: str = "id", test_percent: int = 5,
-               salt: str = SPLIT_SALT) -> DataFrame:
+               salt: str = SPLIT_SALT, keep_null_ids: bool = False) -> DataFrame:
     """Add ``side`` ('train' or 'test'); rows with the same id share a side.
-    Rows with a NULL id are dropped, since their side would not be repeatable."""
+
+    Rows with a NULL id have no repeatable side: they are dropped, or with
+    ``keep_null_ids`` they all go to the training side."""
     test = in_fraction(F.col(id_col), salt, test_percent, 100)
-    return (df.where(F.col(id_col).isNotNull())
-            .withColumn("side", F.when(test, F.lit("test")).otherwise(F.lit("train"))))
+    if not keep_null_ids:
+        df = df.where(F.col(id_col).isNotNull())
+    return df.withColumn("side", F.when(test, F.lit("test")).otherwise(F.lit("train")))
 
 
 def sample_train_test(df: DataFrame, id_col: str = "id", test_percent: int = 5,
-                      salt: str = SPLIT_SALT) -> tuple[DataFrame, DataFrame]:
+                      salt: str = SPLIT_SALT, keep_null_ids: bool = True) -> tuple[DataFrame, DataFrame]:
     """Disjoint (train, test) DataFrames from ``split_side``."""
-    sided = split_side(df, id_col, test_percent, salt)
+    sided = split_side(df, id_col, test_percent, salt, keep_null_ids)
     return (sided.where(F.col("side") == "train").drop("side"),
             sided.where(F.col("side") == "test").drop("side"))
