@@ -262,3 +262,18 @@ SELECT *, """ + _PCT + r""" FROM (
 READ_SESSION_SQL = r"""
 SELECT * FROM session_posts WHERE session_id = (SELECT max(session_id) FROM session_posts)
 """
+
+
+def assign_subjects(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    """Topic and subject of every stored post from an LDA model of the
+    distinct post texts; the fitted topic model is saved."""
+    from moodmill.operators import topics
+    from moodmill.session import work_dir
+    from moodmill.sources.models import save_model
+
+    posts = _posts(spark, data_dir)
+    texts = reports.stored_posts(posts).where(F.col("text").isNotNull())
+    model, names = topics.fit_topics(texts, "text", k)
+    save_model(model, work_dir(spark, "models/topics"))
+    names = names.cache()
+    return topics.assign_topics(model, names, posts).select("session_id", "batch_id", "text", "topic", "subject")

@@ -20,7 +20,8 @@ CORPUS_SCHEMA = T.StructType([
 ])
 
 CSV_OPTIONS = {"header": "false", "sep": ",", "quote": '"', "escape": '"',
-               "multiLine": "true", "mode": "PERMISSIVE"}
+               "multiLine": "true", "mode": "PERMISSIVE",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -34,7 +35,7 @@ def write_labeled_csv(df: DataFrame, path: str) -> None:
     (df.select(*[f.name for f in CORPUS_SCHEMA.fields])
        .write.mode("overwrite")
        .options(header="false", sep=",", quote='"', escape='"', quoteAll="true",
-                nullValue=None, emptyValue='""')
+                ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
        .csv(path))
 
 
