@@ -89,7 +89,7 @@ SELECT msg_id, landed_at, author_id, value,
 FROM status_lines
 """
 
-FLATTEN_STATUS_LINES_SQL = r"""
+FLAT_WIDE_SQL = r"""
 WITH lines AS (""" + FLAT_POSTS_SQL + r"""),
 s AS (
   SELECT msg_id, landed_at, author_id, value,
@@ -120,6 +120,11 @@ SELECT msg_id, post_id, created_at,
 FROM s
 """
 
+FLATTEN_STATUS_LINES_SQL = r"""
+SELECT msg_id, post_id, created_at, event_time, text, hashtags, place_name, lon, lat, lang
+FROM (""" + FLAT_WIDE_SQL + r""")
+"""
+
 STATUS_REJECTS_SQL = r"""
 WITH lines AS (""" + FLAT_POSTS_SQL + r""")
 SELECT msg_id, landed_at, kind AS reason, value FROM lines
@@ -139,7 +144,7 @@ WHERE post_id IS NOT NULL
 """
 
 MERGED_POSTS_SQL = r"""
-WITH flat AS (""" + FLATTEN_STATUS_LINES_SQL + r"""),
+WITH flat AS (""" + FLAT_WIDE_SQL + r"""),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY landed_at, msg_id) AS copy_no,
          count(*) OVER (PARTITION BY post_id) AS deliveries
