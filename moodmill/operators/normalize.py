@@ -60,10 +60,21 @@ REJECT_COLUMNS = ["msg_id", "landed_at", "reason", "value"]
 BLANK_LINE = r"^[\s\p{Z}]*$"
 
 
+def is_blank(value: Column) -> Column:
+    """Keep-alive lines: NULL or white space only."""
+    return value.isNull() | value.rlike(BLANK_LINE)
+
+
+def is_post(value: Column) -> Column:
+    """A JSON object with a ``created_at`` key.  One top-level scan of the
+    line; NULL (not a post) for lines that are not JSON objects."""
+    return ~is_blank(value) & F.array_contains(F.json_object_keys(value), "created_at")
+
+
 def line_kind(value: Column) -> Column:
     """'blank', 'malformed', 'missing_created_at' or 'post' for a landed line."""
     keys = F.json_object_keys(value)
-    return (F.when(value.isNull() | value.rlike(BLANK_LINE), F.lit("blank"))
+    return (F.when(is_blank(value), F.lit("blank"))
             .when(keys.isNull(), F.lit("malformed"))
             .when(~F.array_contains(keys, "created_at"), F.lit("missing_created_at"))
             .otherwise(F.lit("post")))
@@ -106,43 +117,58 @@ def place_centroid(status: Column) -> tuple[Column, Column]:
     return coord(0), coord(1)
 
 
+def parse_status(value: Column) -> Column:
+    """The status struct of a JSON line, reading only the fields posts use."""
+    return F.from_json(value, STATUS_SCHEMA)
+
+
+def post_fields(s: Column) -> dict[str, Column]:
+    """The flat post columns by name from a parsed status struct, plus
+    ``extended``: whether the status carried a non-null extended form."""
+    lon, lat = place_centroid(s)
+    return {"post_id": s["id"],
+            "created_at": s["created_at"],
+            "event_time": parse_created_at(s["created_at"]),
+            "text": full_text(s),
+            "hashtags": extract_hashtags(s),
+            "place_name": place_name(s),
+            "lon": lon,
+            "lat": lat,
+            "lang": s["lang"],
+            "extended": s["extended_tweet"].isNotNull()}
+
+
 def parse_status_lines(lines: DataFrame) -> DataFrame:
     """Classify and parse landed lines (``msg_id, landed_at, author_id, value``).
 
-    Returns every input column plus ``kind`` and the flat post fields, with
-    ``extended`` telling whether the status carried a non-null extended form.
-    """
-    status = F.from_json(F.col("value"), STATUS_SCHEMA)
-    parsed = lines.withColumn("kind", line_kind(F.col("value"))).withColumn("_s", status)
-    s = F.col("_s")
-    lon, lat = place_centroid(s)
-    is_post = F.col("kind") == F.lit("post")
-    return (parsed
-            .withColumn("post_id", F.when(is_post, s["id"]))
-            .withColumn("created_at", F.when(is_post, s["created_at"]))
-            .withColumn("event_time", parse_created_at(F.col("created_at")))
-            .withColumn("text", F.when(is_post, full_text(s)))
-            .withColumn("hashtags", F.when(is_post, extract_hashtags(s)))
-            .withColumn("place_name", F.when(is_post, place_name(s)))
-            .withColumn("lon", F.when(is_post, lon))
-            .withColumn("lat", F.when(is_post, lat))
-            .withColumn("lang", F.when(is_post, s["lang"]))
-            .withColumn("extended", F.when(is_post, s["extended_tweet"].isNotNull()))
-            .drop("_s"))
+    Returns every input column plus ``kind`` and the flat post fields (NULL
+    for lines that are not posts)."""
+    is_kind_post = F.col("kind") == F.lit("post")
+    classified = lines.withColumn("kind", line_kind(F.col("value"))).withColumn("_s", parse_status(F.col("value")))
+    fields = post_fields(F.col("_s"))
+    return classified.select(*lines.columns, "kind",
+                             *[F.when(is_kind_post, c).alias(name) for name, c in fields.items()])
 
 
 def flatten_status_lines(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """One flat post per readable status line; re-deliveries each give a row."""
-    parsed = parse_status_lines(lines)
-    return parsed.where(F.col("kind") == "post").select(*POST_COLUMNS, *(extra or []))
+    """One flat post per readable status line; re-deliveries each give a row.
+
+    ``extra`` adds input columns (``landed_at``, ``author_id``) or the
+    ``extended`` flag."""
+    # The parsed struct is its own column so the line is parsed once, not per field.
+    posts = lines.where(is_post(F.col("value"))).withColumn("_s", parse_status(F.col("value")))
+    fields = post_fields(F.col("_s"))
+    cols = [F.col("msg_id")] + [fields[c].alias(c) for c in POST_COLUMNS[1:]]
+    cols += [fields[c].alias(c) if c in fields else F.col(c) for c in (extra or [])]
+    return posts.select(*cols)
 
 
 def status_rejects(lines: DataFrame) -> DataFrame:
     """Lines that cannot become posts, with the reason; keep-alives excluded."""
-    kind = line_kind(F.col("value"))
-    return (lines.withColumn("reason", kind)
-            .where(F.col("reason").isin("malformed", "missing_created_at"))
-            .select(*REJECT_COLUMNS))
+    value = F.col("value")
+    rejected = lines.where(~is_blank(value) & ~F.coalesce(is_post(value), F.lit(False)))
+    reason = F.when(F.json_object_keys(value).isNull(), F.lit("malformed")).otherwise(F.lit("missing_created_at"))
+    return rejected.select("msg_id", "landed_at", reason.alias("reason"), "value")
 
 
 def encode_post(posts: DataFrame) -> DataFrame:

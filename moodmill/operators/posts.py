@@ -2,9 +2,9 @@
 
 ``merge_posts`` folds any set of flat-post rows into one row per ``post_id`` in
 a single aggregation: the earliest landed copy (least ``landed_at``, then
-``msg_id``) supplies the columns and ``deliveries`` counts distinct copies.  The
-aggregate combines map-side, so only one row per post and partition crosses
-the shuffle.
+``msg_id``) supplies the columns and ``deliveries`` counts the copies (each
+landed line has its own ``msg_id``).  The aggregate combines map-side, so only
+one row per post and partition crosses the shuffle.
 
 ``merge_batch_into`` upserts one micro-batch into a stored posts table.  The
 table is partitioned by the post's UTC day, and only the days a batch touches
@@ -34,7 +34,7 @@ def merge_posts(flat: DataFrame, carry: list[str] | None = None) -> DataFrame:
     first = F.min(F.struct(F.col("landed_at"), F.col("msg_id"), *[F.col(c) for c in _CARRIED + extra]))
     merged = (flat.where(F.col("post_id").isNotNull())
               .groupBy("post_id")
-              .agg(first.alias("_first"), F.count_distinct("msg_id").alias("deliveries")))
+              .agg(first.alias("_first"), F.count("*").alias("deliveries")))
     return merged.select(
         "post_id",
         F.col("_first.msg_id").alias("first_msg_id"),

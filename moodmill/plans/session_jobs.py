@@ -264,16 +264,47 @@ SELECT * FROM session_posts WHERE session_id = (SELECT max(session_id) FROM sess
 """
 
 
-def assign_subjects(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
-    """Topic and subject of every stored post from an LDA model of the
-    distinct post texts; the fitted topic model is saved."""
+_TOPIC_MODELS: dict = {}
+
+
+def subject_model(spark: SparkSession, data_dir: str, k: int = 6):
+    """The LDA topic model of the distinct stored post texts and its topic
+    names, fitted and saved once per session and data folder."""
     from moodmill.operators import topics
     from moodmill.session import work_dir
     from moodmill.sources.models import save_model
 
+    key = (id(spark), data_dir, k)
+    if key not in _TOPIC_MODELS:
+        texts = reports.stored_posts(_posts(spark, data_dir)).where(F.col("text").isNotNull())
+        model, names = topics.fit_topics(texts, "text", k)
+        save_model(model, work_dir(spark, "models/topics"))
+        _TOPIC_MODELS[key] = (model, names.cache())
+    return _TOPIC_MODELS[key]
+
+
+def _with_subjects(spark, data_dir, posts, k):
+    from moodmill.operators import topics
+    model, names = subject_model(spark, data_dir, k)
+    return topics.assign_topics(model, names, posts)
+
+
+def assign_subjects(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    """Topic and subject of every stored post from an LDA model of the
+    distinct post texts; the fitted topic model is saved."""
     posts = _posts(spark, data_dir)
-    texts = reports.stored_posts(posts).where(F.col("text").isNotNull())
-    model, names = topics.fit_topics(texts, "text", k)
-    save_model(model, work_dir(spark, "models/topics"))
-    names = names.cache()
-    return topics.assign_topics(model, names, posts).select("session_id", "batch_id", "text", "topic", "subject")
+    return _with_subjects(spark, data_dir, posts, k).select("session_id", "batch_id", "text", "topic", "subject")
+
+
+def sentiment_by_subject(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    """Class counts and percentages per subject of the stored posts (identical
+    rows counted once; posts without text have no subject)."""
+    posts = reports.stored_posts(_posts(spark, data_dir)).where(F.col("text").isNotNull())
+    return reports.sentiment_by_subject(_with_subjects(spark, data_dir, posts, k), "subject")
+
+
+def subject_options(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    """Values for the subject drop-down: every subject name, plus All."""
+    from moodmill.operators import topics
+    _, names = subject_model(spark, data_dir, k)
+    return reports.filter_options(names, "subject")
