@@ -57,6 +57,9 @@ class Recipe:
     features: list
     classifier: Callable[[int], list]
     params: dict = field(default_factory=dict)
+    # Training rows per partition: many for linear models, whose passes are
+    # cheap per row; few for trees and perceptrons, whose passes are compute-bound.
+    rows_per_partition: int = 100_000
 
 
 def unigram_lr(reg: float = 0.01, elastic_net: float = 0.5, vocab_size: int = 20_000, min_df: int = 3,
@@ -126,7 +129,7 @@ def pca_gbt(k: int = 250, unigram_vocab: int = 10_000, ngram_vocab: int = 5_000,
         return [PCA(k=comps, inputCol="features", outputCol="pca_features"),
                 StandardScaler(withMean=True, withStd=True, inputCol="pca_features", outputCol="scaled_features"),
                 GBTClassifier(featuresCol="scaled_features", labelCol=LABEL, subsamplingRate=0.5, seed=seed)]
-    return Recipe("pca_gbt", prep, feats, clf, dict(k=k))
+    return Recipe("pca_gbt", prep, feats, clf, dict(k=k), rows_per_partition=2_000)
 
 
 def mlp(hidden: tuple[int, ...] = (32,), unigram_vocab: int = 15_000, ngram_vocab: int = 5_000,
@@ -136,7 +139,7 @@ def mlp(hidden: tuple[int, ...] = (32,), unigram_vocab: int = 15_000, ngram_voca
     clf = lambda width: [MultilayerPerceptronClassifier(
         featuresCol="features", labelCol=LABEL, layers=[width, *hidden, 2], blockSize=64, seed=1234,
         maxIter=max_iter)]
-    return Recipe("mlp", prep, feats, clf, dict(hidden=list(hidden)))
+    return Recipe("mlp", prep, feats, clf, dict(hidden=list(hidden)), rows_per_partition=1_000)
 
 
 RECIPES = {"unigram_lr": unigram_lr, "ngram_lr": ngram_lr, "combined_lr": combined_lr,
@@ -152,17 +155,17 @@ def _feature_width(feature_model: PipelineModel) -> int:
 ROWS_PER_FIT_PARTITION = 100_000
 
 
-def fit_partitions(cached: DataFrame) -> DataFrame:
+def fit_partitions(cached: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
     """Materialise a cached training set and size its partitions for iterative fits.
 
     Optimisers pass over the data once per iteration, and every pass pays a
     task per partition.  The row count measured while caching decides how
-    many partitions are worth it (one per ``ROWS_PER_FIT_PARTITION`` rows); a
+    many partitions are worth it (one per ``rows_per_partition`` rows); a
     large training set keeps all of its partitions.
     """
     n = cached.count()
     have = cached.rdd.getNumPartitions()
-    need = max(1, -(-n // ROWS_PER_FIT_PARTITION))
+    need = max(1, -(-n // rows_per_partition))
     return cached.coalesce(need) if need < have else cached
 
 
@@ -178,7 +181,7 @@ def fit_recipe(recipe: Recipe, train: DataFrame, prepared: DataFrame | None = No
     """
     rows = prepared if prepared is not None else prepare(recipe, train)
     rows = rows.withColumn(LABEL, F.col(LABEL).cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = fit_partitions(rows)
+    rows = fit_partitions(rows, recipe.rows_per_partition)
     try:
         feat_model = Pipeline(stages=list(recipe.features)).fit(rows)
         featured = feat_model.transform(rows)
