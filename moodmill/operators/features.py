@@ -47,23 +47,34 @@ def vocabulary_terms(vocab: DataFrame) -> list[str]:
     return [r.term for r in vocab.orderBy("rank").select("term").collect()]
 
 
-def term_counts(docs: DataFrame, terms_col: str, vocab: DataFrame, keep: list[str]) -> DataFrame:
-    """In-vocabulary term counts per document: ``keep``, term, index (rank - 1), count."""
-    v = F.broadcast(vocab.select("term", (F.col("rank") - 1).cast("int").alias("index")))
-    return exploded_counts(docs, terms_col, keep).join(v, "term").select(*keep, "term", "index", "count")
+def term_counts(docs: DataFrame, terms_col: str, vocab: DataFrame, keep: list[str],
+                carry: list[str] | None = None) -> DataFrame:
+    """In-vocabulary term counts per document: ``keep``, term, index (rank - 1),
+    count, and any ``carry`` columns of the vocabulary (such as ``idf``)."""
+    carry = list(carry or [])
+    v = F.broadcast(vocab.select("term", (F.col("rank") - 1).cast("int").alias("index"), *carry))
+    return exploded_counts(docs, terms_col, keep).join(v, "term").select(*keep, "term", "index", "count", *carry)
 
 
-def idf_table(vocab: DataFrame, n_docs) -> DataFrame:
-    """``ln((N + 1) / (doc_freq + 1))`` per vocabulary term; ``n_docs`` is a
-    number or a scalar column."""
+def idf_column(n_docs) -> F.Column:
+    """``ln((N + 1) / (doc_count + 1))``; ``n_docs`` is a number or a scalar column."""
     n = F.lit(n_docs) if isinstance(n_docs, int) else n_docs
-    return vocab.select("term", F.col("doc_count").alias("doc_freq"),
-                        F.log((n + F.lit(1)) / (F.col("doc_count") + F.lit(1))).alias("idf"))
+    return F.log((n + F.lit(1)) / (F.col("doc_count") + F.lit(1)))
+
+
+def idf_table(vocab: DataFrame, n_docs) -> DataFrame:
+    """``term, doc_freq, idf`` per vocabulary term."""
+    return vocab.select("term", F.col("doc_count").alias("doc_freq"), idf_column(n_docs).alias("idf"))
+
 
+def tfidf_weights(docs: DataFrame, terms_col: str, vocab: DataFrame, n_docs, doc_keys: list[str]) -> DataFrame:
+    """L1-normalised in-vocabulary counts times IDF per document and term:
+    ``doc_keys``, term, index, count, tf, idf, weight.
 
-def tfidf_weights(counts: DataFrame, idf: DataFrame, doc_keys: list[str]) -> DataFrame:
-    """L1-normalised counts times IDF: ``doc_keys``, term, tf, weight (plus index)."""
+    The vocabulary with its IDF is broadcast once (at most ``vocab_size``
+    rows); the per-document total is a window over the document's own terms."""
+    with_idf = vocab.withColumn("idf", idf_column(n_docs))
+    counts = term_counts(docs, terms_col, with_idf, doc_keys, carry=["idf"])
     total = F.sum("count").over(Window.partitionBy(*doc_keys))
-    with_tf = counts.withColumn("tf", F.col("count") / total)
-    return (with_tf.join(F.broadcast(idf.select("term", "idf")), "term")
+    return (counts.withColumn("tf", F.col("count") / total)
             .withColumn("weight", F.col("tf") * F.col("idf")))

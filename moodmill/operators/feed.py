@@ -43,15 +43,18 @@ def stream_hourly_volume(posts: DataFrame) -> DataFrame:
 
 def top_authors(posts: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` accounts with the most posts (ties by id) and their share of
-    all posts with a known author."""
-    known = posts.where(F.col("author_id").isNotNull())
-    per_author = known.groupBy("author_id").agg(F.count("*").alias("posts"))
-    total = known.agg(F.count("*").alias("total"))
-    top = per_author.orderBy(F.desc("posts"), F.asc("author_id")).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.desc("posts"), F.asc("author_id"))).cast("int"))
-    return (ranked.crossJoin(F.broadcast(total))
-            .select("rank", "author_id", "posts", (F.col("posts") / F.col("total")).alias("share")))
+    all posts with a known author.
+
+    The total is summed from the per-author counts, so both sides share one
+    aggregation (and one shuffle) of the posts."""
+    per_author = (posts.where(F.col("author_id").isNotNull())
+                  .groupBy("author_id").agg(F.count("*").alias("posts")))
+    total = per_author.agg(F.sum("posts")).scalar()
+    order = [F.desc("posts"), F.asc("author_id")]
+    top = per_author.orderBy(*order).limit(k)
+    # At most k rows reach this window.
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select("rank", "author_id", "posts", (F.col("posts") / total).alias("share"))
 
 
 def approx_distinct_authors_daily(posts: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.stopwords import stopword_list
 from moodmill.operators import evaluation
-from moodmill.operators.stages import RankedVocabulary, Stemmer, TweetTokenizer, positive_probability
+from moodmill.operators.stages import RankedVocabulary, Stemmer, TweetTokenizer, WordTokenizer, positive_probability
 
 LABEL = "target"
 
@@ -107,11 +107,10 @@ def combined_lr(n: int = 3, reg: float = 0.01, elastic_net: float = 0.5, unigram
 
 
 def naive_bayes_recipe(smoothing: float = 1.0, vocab_size: int = 20_000, min_df: int = 3) -> Recipe:
-    """Tokens, stop words, stems, raw counts, multinomial naive Bayes."""
-    prep = [TweetTokenizer(inputCol="text", outputCol="tokens"),
-            _stopwords("tokens", "filtered"),
-            Stemmer(inputCol="filtered", outputCol="stems")]
-    feats = [RankedVocabulary(inputCol="stems", outputCol="counts", vocabSize=vocab_size, minDF=min_df)]
+    """The naive Bayes reference model: words (runs of letters or digits), raw
+    counts over the repeatable vocabulary, multinomial naive Bayes."""
+    prep = [WordTokenizer(inputCol="text", outputCol="words")]
+    feats = [RankedVocabulary(inputCol="words", outputCol="counts", vocabSize=vocab_size, minDF=min_df)]
     clf = lambda width: [NaiveBayes(featuresCol="counts", labelCol=LABEL, smoothing=float(smoothing),
                                     modelType="multinomial")]
     return Recipe("naive_bayes", prep, feats, clf, dict(smoothing=smoothing))

@@ -77,9 +77,8 @@ def sentiment_share(session_posts: DataFrame, every: str = "1 minute") -> DataFr
 
 def cumulative_sentiment(session_posts: DataFrame) -> DataFrame:
     """Stored posts per label value and each label's share of all stored posts."""
-    posts = stored_posts(session_posts)
-    per_label = posts.groupBy("label").agg(F.count("*").alias("posts"))
-    total = posts.agg(F.count("*").alias("n")).scalar()
+    per_label = stored_posts(session_posts).groupBy("label").agg(F.count("*").alias("posts"))
+    total = per_label.agg(F.sum("posts")).scalar()
     return per_label.withColumn("share", F.col("posts") / total)
 
 

@@ -105,8 +105,9 @@ def idf_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = term_counts(spark, data_dir)
-    weights = features.tfidf_weights(counts, idf_table(spark, data_dir), ["id", "text"])
+    vocab = fit_vocabulary(spark, data_dir)
+    n_docs = training_rows(spark, data_dir).agg(F.count("*")).scalar()
+    weights = features.tfidf_weights(_distinct_docs(spark, data_dir), "words", vocab, n_docs, ["id", "text"])
     return weights.select("id", "text", "term", "tf", "weight")
 
 
@@ -124,8 +125,7 @@ def combined_features(spark: SparkSession, data_dir: str, n: int = 3, unigram_vo
     offset = F.lit(0)
     for col, size in (("unigrams", unigram_vocab), ("grams", ngram_vocab)):
         vocab = features.fit_vocabulary(rows, col, size, min_df)
-        counts = features.term_counts(docs, col, vocab, ["id", "text"])
-        weights = features.tfidf_weights(counts, features.idf_table(vocab, n_docs), ["id", "text"])
+        weights = features.tfidf_weights(docs, col, vocab, n_docs, ["id", "text"])
         blocks.append(weights.select("id", "text", (offset + F.col("index")).cast("int").alias("index"),
                                      F.col("weight").alias("value")))
         offset = vocab.agg(F.count("*")).scalar()
@@ -167,14 +167,15 @@ def top_sentiment_terms(spark: SparkSession, data_dir: str, k: int = 20) -> Data
 
 
 def threshold_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Binary and three-class labels of each scored test row under both rules."""
-    scored = score_naive_bayes(spark, data_dir)
-    p = F.col("p_positive")
-    return scored.select("id", "label", p.alias("p"),
-                         L.predict_at_threshold(p, 0.5).alias("binary"),
-                         L.sentiment_label(p).alias("stream_label"),
-                         L.sentiment_label_inclusive(p).alias("inclusive_label"),
-                         L.glyph(L.sentiment_label(p)).alias("glyph"))
+    """Binary and three-class labels of each scored test row under both rules,
+    applied by the saveable threshold stage."""
+    from moodmill.operators.stages import ThresholdLabeler
+    scored = score_naive_bayes(spark, data_dir).withColumnRenamed("p_positive", "p")
+    stream_rule = ThresholdLabeler(inputCol="p", outputCol="stream_label", rule="stream")
+    inclusive_rule = ThresholdLabeler(inputCol="p", outputCol="inclusive_label", rule="inclusive")
+    labelled = inclusive_rule.transform(stream_rule.transform(scored))
+    return labelled.select("id", "label", "p", L.predict_at_threshold("p", 0.5).alias("binary"),
+                           "stream_label", "inclusive_label", L.glyph("stream_label").alias("glyph"))
 
 
 def _scored_test(spark, data_dir) -> DataFrame:

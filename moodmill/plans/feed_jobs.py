@@ -43,9 +43,25 @@ def attenuate_posts(spark: SparkSession, data_dir: str, x: int = 3) -> DataFrame
     return attenuate(flat_posts(spark, data_dir), x)
 
 
-def merge_posts_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts table keyed by status id, merged from all landed lines."""
-    return merged_posts(spark, data_dir).select(*posts_ops.MERGED_COLUMNS)
+def merge_posts_by_id(spark: SparkSession, data_dir: str, batch_days: int = 7) -> DataFrame:
+    """The posts table keyed by status id, upserted batch by batch in landing order.
+
+    Flat posts are staged once, partitioned by landing batch (``batch_days``
+    of landing time each); every batch is then merged into the posts table,
+    and the table is returned.  ``merged_posts`` computes the same rows in a
+    single aggregation for reports that only need the result."""
+    from moodmill.session import work_dir
+
+    root = work_dir(spark, "posts_by_id")
+    flat = flat_posts(spark, data_dir, extra=["landed_at"]).where(F.col("post_id").isNotNull())
+    batch = F.floor(F.unix_seconds("landed_at") / F.lit(batch_days * 86_400)).cast("bigint")
+    flat.withColumn("merge_batch", batch).write.partitionBy("merge_batch").parquet(f"{root}/staged")
+    staged = spark.read.parquet(f"{root}/staged")
+    # One id per landing window: a bounded list, merged in order.
+    batches = sorted(r.merge_batch for r in staged.select("merge_batch").distinct().collect())
+    for b in batches:
+        posts_ops.merge_batch_into(spark, f"{root}/posts", staged.where(F.col("merge_batch") == b).drop("merge_batch"), b)
+    return posts_ops.read_posts_table(spark, f"{root}/posts")
 
 
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def test_vocabulary_idf_and_weights(spark, tiny_docs):
     idf = {r.term: round(r.idf, 6) for r in features.idf_table(vocab, 4).collect()}
     assert idf == {"a": 0.223144, "b": 0.510826}
     counts = features.term_counts(tiny_docs, "words", vocab, ["id", "text"])
-    w = features.tfidf_weights(counts, features.idf_table(vocab, 4), ["id", "text"])
+    w = features.tfidf_weights(tiny_docs, "words", vocab, 4, ["id", "text"])
     first = {r.term: round(r.weight, 6) for r in w.where("id = 1").collect()}
     assert first == {"a": 0.148762, "b": 0.170275}
     assert w.where("id = 3").count() == 0
@@ -37,7 +37,7 @@ def test_long_form_equals_ml_stages(spark, tiny_docs):
     v = IDF(inputCol="n", outputCol="f").fit(v).transform(v)
     dense = {r.id: [round(x, 6) for x in r.f] for r in v.select("id", vector_to_array("f").alias("f")).collect()}
     counts = features.term_counts(tiny_docs, "words", vocab, ["id", "text"])
-    long = features.tfidf_weights(counts, features.idf_table(vocab, 4), ["id", "text"])
+    long = features.tfidf_weights(tiny_docs, "words", vocab, 4, ["id", "text"])
     for r in long.collect():
         assert dense[r["id"]][r["index"]] == round(r["weight"], 6)
     assert dense[3] == [0.0, 0.0]
