@@ -25,16 +25,33 @@ def exploded_counts(docs: DataFrame, terms_col: str, keep: list[str] | None = No
             .select(*keep, F.col("_tf.term").alias("term"), F.col("_tf.count").alias("count")))
 
 
+def count_threshold(stats: DataFrame, count_col: str, k: int) -> F.Column:
+    """The least count that the ``k``-th highest row reaches (a scalar).
+
+    Computed from the histogram of counts, which has one row per distinct
+    count value and so stays small however many rows there are.  Every row of
+    the top ``k`` has a count at or above it; 0 when there are fewer than ``k``
+    rows."""
+    hist = stats.groupBy(F.col(count_col).alias("c")).agg(F.count("*").alias("n"))
+    above = Window.orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = hist.withColumn("cum", F.sum("n").over(above)).where(F.col("cum") >= k)
+    return F.coalesce(reached.agg(F.max("c")).scalar(), F.lit(0))
+
+
 def fit_vocabulary(docs: DataFrame, terms_col: str, vocab_size: int = 20_000, min_df: int = 3) -> DataFrame:
     """Among terms present in at least ``min_df`` documents, the ``vocab_size``
     with the highest total count (ties by term, code-point order).
 
-    Returns ``term, rank, total_count, doc_count`` with ``rank`` from 1.
+    Returns ``term, rank, total_count, doc_count`` with ``rank`` from 1.  Before
+    the final sort, terms below the count of the ``vocab_size``-th term are
+    dropped, so the single-task top-k only ever sees about ``vocab_size`` rows.
     """
     stats = (exploded_counts(docs, terms_col).groupBy("term")
-             .agg(F.sum("count").alias("total_count"), F.count("*").alias("doc_count")))
+             .agg(F.sum("count").alias("total_count"), F.count("*").alias("doc_count"))
+             .where(F.col("doc_count") >= min_df))
     order = [F.desc("total_count"), F.asc("term")]
-    top = stats.where(F.col("doc_count") >= min_df).orderBy(*order).limit(vocab_size)
+    candidates = stats.where(F.col("total_count") >= count_threshold(stats, "total_count", vocab_size))
+    top = candidates.orderBy(*order).limit(vocab_size)
     # At most vocab_size rows reach this window.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("term", "rank", "total_count", "doc_count")
