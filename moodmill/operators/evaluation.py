@@ -11,10 +11,11 @@ negative) pairs ranked correctly with ties counting one half.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 256
 
 
 def roc_points(df: DataFrame, score: str, positive: str, group_cols: list[str] | None = None,
@@ -28,8 +29,13 @@ def roc_points(df: DataFrame, score: str, positive: str, group_cols: list[str] |
     probs = [i / buckets for i in range(1, buckets)]
     # buckets - 1 split points: a fixed-size list, whatever the data size.
     found = counts.agg(F.percentile_approx("threshold", probs, 10_000)).first()[0] or []
-    splits = F.array(*[F.lit(float(x)) for x in sorted(set(found))]).cast("array<double>")
-    bucketed = counts.withColumn("bucket", F.size(F.filter(splits, lambda x: x > F.col("threshold"))))
+    splits = [float("-inf")] + sorted(set(float(x) for x in found)) + [float("inf")]
+    if len(splits) < 3:
+        splits = [float("-inf"), 0.0, float("inf")]
+    # Binary search per distinct score; bucket 0 holds the highest scores.
+    ascending = Bucketizer(splits=splits, inputCol="threshold", outputCol="_asc",
+                           handleInvalid="keep").transform(counts)
+    bucketed = ascending.withColumn("bucket", (F.lit(len(splits) - 2) - F.col("_asc")).cast("int")).drop("_asc")
     per_bucket = bucketed.groupBy(*g, "bucket").agg(
         F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"), F.count("*").alias("b_n"))
     above = Window.partitionBy(*g).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
