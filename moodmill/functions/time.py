@@ -33,6 +33,11 @@ def format_unix(c) -> Column:
     return F.from_unixtime(_col(c), "yyyy-MM-dd HH:mm:ss")
 
 
+def format_created_at(c) -> Column:
+    """Epoch seconds of a post to its readable UTC time text."""
+    return format_unix(c)
+
+
 def floor_seconds(c) -> Column:
     """Whole epoch seconds of a timestamp, rounding down."""
     return F.floor(F.unix_micros(_col(c)) / F.lit(1_000_000)).cast("bigint")

@@ -1,0 +1,79 @@
+"""DataFrame-level text feature steps, one per pipeline stage.
+
+Each takes a DataFrame and column names and returns the DataFrame with the
+new column; the fitted ones also return their fitted model so the same
+weights can be applied to other rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.feature import (IDF, NGram, Normalizer, PCA, StandardScaler, StopWordsRemover,
+                                VectorAssembler)
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from moodmill.functions import text as X
+from moodmill.functions.stopwords import stopword_list
+from moodmill.operators.stages import RankedVocabulary, Stemmer, TweetTokenizer
+
+
+def tokenize(df: DataFrame, in_col: str, out_col: str) -> DataFrame:
+    """Tweet-aware, lower-cased tokens without single-character punctuation."""
+    return TweetTokenizer(inputCol=in_col, outputCol=out_col).transform(df)
+
+
+def remove_stopwords(df: DataFrame, in_col: str, out_col: str, words: list[str] | None = None) -> DataFrame:
+    """Remove stop words ignoring case; order and repeats are kept."""
+    return StopWordsRemover(inputCol=in_col, outputCol=out_col, stopWords=words or stopword_list(),
+                            caseSensitive=False).transform(df.withColumn(
+                                in_col, F.coalesce(F.col(in_col), F.array().cast("array<string>"))))
+
+
+def stem(df: DataFrame, in_col: str, out_col: str) -> DataFrame:
+    """Porter stem of every token."""
+    return Stemmer(inputCol=in_col, outputCol=out_col).transform(df)
+
+
+def ngrams(df: DataFrame, in_col: str, out_col: str, n: int = 3) -> DataFrame:
+    """Space-joined sliding n-grams; fewer than ``n`` tokens gives []."""
+    return NGram(n=n, inputCol=in_col, outputCol=out_col).transform(df)
+
+
+def count_terms(df: DataFrame, in_col: str, out_col: str, vocab_size: int = 20_000, min_df: int = 3):
+    """Fit the repeatable vocabulary and count terms: (DataFrame, model)."""
+    model = RankedVocabulary(inputCol=in_col, outputCol=out_col, vocabSize=vocab_size, minDF=min_df).fit(df)
+    return model.transform(df), model
+
+
+def l1_normalize(df: DataFrame, col: str, out_col: str | None = None) -> DataFrame:
+    """Divide counts by their sum; a zero vector stays zero."""
+    return Normalizer(p=1.0, inputCol=col, outputCol=out_col or f"{col}_l1").transform(df)
+
+
+def fit_idf(df: DataFrame, col: str, out_col: str | None = None):
+    """Weight terms by ``ln((N + 1) / (df + 1))``: (DataFrame, model)."""
+    model = IDF(inputCol=col, outputCol=out_col or f"{col}_idf").fit(df)
+    return model.transform(df), model
+
+
+def assemble_features(df: DataFrame, cols: list[str], out_col: str = "features") -> DataFrame:
+    """Concatenate feature blocks in order."""
+    return VectorAssembler(inputCols=cols, outputCol=out_col).transform(df)
+
+
+def reduce_dimensions(df: DataFrame, col: str, k: int = 250, out_col: str | None = None):
+    """Project onto the top ``k`` principal components: (DataFrame, model)."""
+    model = PCA(k=k, inputCol=col, outputCol=out_col or f"{col}_pca").fit(df)
+    return model.transform(df), model
+
+
+def standardize(df: DataFrame, col: str, out_col: str | None = None):
+    """Centre each feature and scale it to unit sample standard deviation: (DataFrame, model)."""
+    model = StandardScaler(withMean=True, withStd=True, inputCol=col, outputCol=out_col or f"{col}_std").fit(df)
+    return model.transform(df), model
+
+
+def clean_tokens(df: DataFrame, in_col: str, out_col: str) -> DataFrame:
+    """Tokens as the classifiers consume them: tweet tokens minus stop words."""
+    tokens = df.withColumn("_clean_tokens", X.drop_punctuation(X.tweet_tokens(F.col(in_col))))
+    return remove_stopwords(tokens, "_clean_tokens", out_col).drop("_clean_tokens")
