@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.functions.time import parse_created_at  # noqa: F401  (re-exported for callers)
 
 
 def _dated(posts: DataFrame) -> DataFrame:

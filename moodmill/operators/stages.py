@@ -1,6 +1,6 @@
 """Saveable pipeline stages for the text features and the thresholds.
 
-Every stage keeps Spark's ``inputCol``/``outputCol`` contract and can be saved
+Every stage has Spark's ``inputCol`` and ``outputCol`` parameters and can be saved
 and loaded inside a ``PipelineModel``.  Tokenising runs as JVM expressions;
 stemming is the one Python step, an Arrow pandas UDF that stems each distinct
 word of a batch once.

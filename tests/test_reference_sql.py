@@ -5,7 +5,7 @@ import importlib
 
 import pytest
 
-from tests.oracle import assert_same, duck
+from tests.sql_check import assert_same, duck
 
 MODULES = ["feed_jobs", "session_jobs", "corpus_jobs", "scoring_jobs"]
 SKIP = {"FLAT_POSTS", "FLAT_WIDE", "MERGED_POSTS", "STORED_POSTS", "TRAINING_WORDS", "SCORED_FEED"}
