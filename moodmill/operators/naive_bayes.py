@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.operators import features
-from moodmill.operators.stages import WordTokenizer, positive_probability
+from moodmill.operators.stages import EMPTY_VOCABULARY_TERM, WordTokenizer, positive_probability
 
 CLASSES = (0, 1)
 
@@ -51,7 +51,7 @@ def probability_table(docs: DataFrame, terms_col: str, class_col: str, vocab: Da
 def fit_scorer(docs: DataFrame, text_col: str, label_col: str, vocab: DataFrame,
                smoothing: float = 1.0) -> PipelineModel:
     """A saveable pipeline: words, counts over ``vocab``, naive Bayes."""
-    terms = features.vocabulary_terms(vocab)
+    terms = features.vocabulary_terms(vocab) or [EMPTY_VOCABULARY_TERM]
     stages = [WordTokenizer(inputCol=text_col, outputCol="_nb_words"),
               CountVectorizerModel.from_vocabulary(terms, inputCol="_nb_words", outputCol="_nb_counts"),
               NaiveBayes(featuresCol="_nb_counts", labelCol=label_col, smoothing=float(smoothing),

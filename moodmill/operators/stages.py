@@ -97,12 +97,17 @@ class Stemmer(Transformer, _InOut, DefaultParamsReadable, DefaultParamsWritable)
         return dataset.withColumn(self.getOutputCol(), stem_tokens(F.col(self.getInputCol())))
 
 
+# Stands in for an empty vocabulary: tokens never contain a NUL character.
+EMPTY_VOCABULARY_TERM = "\x00"
+
+
 class RankedVocabulary(Estimator, _InOut, DefaultParamsReadable, DefaultParamsWritable):
     """Fits a term-count vocabulary with a repeatable order.
 
     Keeps the ``vocabSize`` terms with the highest total count among terms in
     at least ``minDF`` documents, ties by term, and returns a standard
-    ``CountVectorizerModel``.
+    ``CountVectorizerModel``.  When no term qualifies, the vocabulary is a
+    single term no tokenizer emits, so every count vector is zero.
     """
 
     vocabSize = Param(Params._dummy(), "vocabSize", "maximum vocabulary size", TypeConverters.toInt)
@@ -117,9 +122,7 @@ class RankedVocabulary(Estimator, _InOut, DefaultParamsReadable, DefaultParamsWr
     def _fit(self, dataset):
         vocab = features.fit_vocabulary(dataset, self.getInputCol(),
                                         self.getOrDefault(self.vocabSize), self.getOrDefault(self.minDF))
-        terms = features.vocabulary_terms(vocab)
-        if not terms:
-            raise ValueError("the vocabulary is empty: no term reaches the minimum document frequency")
+        terms = features.vocabulary_terms(vocab) or [EMPTY_VOCABULARY_TERM]
         return CountVectorizerModel.from_vocabulary(terms, inputCol=self.getInputCol(),
                                                     outputCol=self.getOutputCol())
 

@@ -48,7 +48,7 @@ def classify_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = flatten_status_lines(table_stream(spark, data_dir, "status_lines"))
     await_batches(classify.start_classifier(posts, model, root, session_id, checkpoint))
     out = spark.read.parquet(f"{root}/posts")
-    return out.select("session_id", "batch_id", *classify.SCORED_COLUMNS)
+    return out.select("session_id", F.col("batch_id").cast("bigint"), *classify.SCORED_COLUMNS)
 
 
 def stream_trending_hashtags(spark: SparkSession, data_dir: str, watermark: str = "2 hours") -> DataFrame:

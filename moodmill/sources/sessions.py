@@ -55,7 +55,8 @@ def read_session(posts: DataFrame, session_id: str) -> DataFrame:
 
 def read_session_output(spark: SparkSession, root: str, session_id: str, sink: str = "posts") -> DataFrame:
     """Read back a session's sink written by ``write_scored``/``write_diagnostics``."""
-    return read_session(spark.read.parquet(session_layout(root)[sink]), session_id)
+    out = spark.read.parquet(session_layout(root)[sink]).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    return read_session(out, session_id)
 
 
 def read_cities_table(cities: DataFrame, col: str = "city") -> DataFrame:
