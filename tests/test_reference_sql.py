@@ -2,6 +2,7 @@
 statement returns (DuckDB over the same Parquet tables)."""
 
 import importlib
+import os
 
 import pytest
 
@@ -21,9 +22,18 @@ def _cases():
                     yield pytest.param(mod_name, job, attr, id=job)
 
 
+_CONNECTIONS = {}
+
+
+def _con(folder):
+    if folder not in _CONNECTIONS:
+        _CONNECTIONS[folder] = duck(folder)
+    return _CONNECTIONS[folder]
+
+
 @pytest.fixture(scope="module")
 def con(sf001):
-    return duck(sf001)
+    return _con(sf001)
 
 
 @pytest.mark.parametrize("mod_name,job,attr", list(_cases()))
@@ -33,6 +43,14 @@ def test_job_matches_reference_sql(spark, sf001, con, mod_name, job, attr):
     assert_same(df, con, getattr(mod, attr))
 
 
+@pytest.mark.parametrize("mod_name,job,attr", list(_cases()))
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, mod_name, job, attr):
+    """The small copy with NULLs, repeated rows and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    mod = importlib.import_module(f"moodmill.plans.{mod_name}")
+    assert_same(getattr(mod, job)(spark, odd), _con(odd), getattr(mod, attr))
+
+
 def test_every_statement_has_its_columns(spark, sf001, con):
     from moodmill.plans import feed_jobs
     cols = feed_jobs.flatten_status_lines(spark, sf001).columns

@@ -143,3 +143,45 @@ def test_monitored_cities_do_not_duplicate(spark, sf001):
     assert got.count() <= posts.count()
     cities = {r.city.lower() for r in session_jobs.read_cities(spark, sf001).collect()}
     assert all(r.city.lower() in cities for r in got.select("city").collect())
+
+
+def test_classifier_restart_keeps_session_and_writes_once(spark, sf0001, scratch):
+    from moodmill.operators import models
+    from moodmill.plans import model_jobs
+    from moodmill.streaming import classify
+    from moodmill.streaming.common import durable_session_id
+
+    model = models.fit_recipe(models.naive_bayes_recipe(min_df=1), model_jobs.training_rows(spark, sf0001))
+    staged = os.path.join(scratch, "staged")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    parts = _land(spark, os.path.join(sf0001, "status_lines.parquet"), staged, 3)
+    root, ckpt = os.path.join(scratch, "session"), os.path.join(scratch, "session-ckpt")
+
+    def move(i):
+        for f in os.listdir(parts[i]):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(parts[i], f), os.path.join(landing, f"{i}-{f}"))
+
+    def run():
+        sid = durable_session_id(spark, ckpt)
+        posts = normalize.flatten_status_lines(read_status_stream(spark, landing, max_files_per_trigger=1))
+        await_batches(classify.start_classifier(posts, model, root, sid, ckpt))
+        return sid
+
+    move(0)
+    first = run()
+    move(1); move(2)
+    assert run() == first
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    if os.path.exists(os.path.join(commits, f".{last}.crc")):
+        os.remove(os.path.join(commits, f".{last}.crc"))
+    assert run() == first
+    out = spark.read.parquet(os.path.join(root, "posts"))
+    flat = normalize.flatten_status_lines(spark.read.parquet(os.path.join(sf0001, "status_lines.parquet")))
+    assert out.count() == flat.count() == out.select("msg_id").distinct().count()
+    diag = spark.read.parquet(os.path.join(root, "batches"))
+    assert diag.count() == 3 and diag.select("batch_id").distinct().count() == 3
+    assert diag.where(F.col("latency").isNotNull() & F.col("created_at_unix").isNull()).count() == 0
