@@ -8,7 +8,7 @@ one row per post and partition crosses the shuffle.
 
 ``merge_batch_into`` upserts one micro-batch into a stored posts table.  The
 table is partitioned by the post's UTC day, and only the days a batch touches
-are rewritten.  Every stored row remembers the last batch merged into it, so
+are read and rewritten.  Every stored row remembers the last batch merged into it, so
 merging a batch again (a replay, or a retry after a crash half-way through the
 write) leaves the table unchanged.
 """
@@ -94,9 +94,9 @@ def merge_batch_into(spark: SparkSession, table_path: str, flat_batch: DataFrame
             deliveries.alias("deliveries"),
             last.alias("last_batch"),
             F.coalesce(F.col("o.post_day"), F.col("n.post_day")).alias("post_day"))
-        # The rewritten days are read from the table itself: cut the lineage
-        # with a reliable checkpoint before overwriting them.
-        combined = combined.checkpoint(eager=True)
+        # The rewritten days are read from the table itself.  Dynamic partition
+        # overwrite stages the new files and swaps the partitions only at job
+        # commit, so every read (and any retried task) still sees the old files.
 
     (combined.select(*MERGED_COLUMNS, "last_batch", "post_day")
      .write.mode("overwrite")
