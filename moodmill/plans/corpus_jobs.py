@@ -145,7 +145,7 @@ _NB_MODELS: dict = {}
 
 def naive_bayes_scorer(spark: SparkSession, data_dir: str, smoothing: float = 1.0):
     """The fitted naive Bayes pipeline for a data folder (fitted once per session)."""
-    key = (id(spark), data_dir, float(smoothing))
+    key = (spark.sparkContext.applicationId, data_dir, float(smoothing))
     if key not in _NB_MODELS:
         vocab = fit_vocabulary(spark, data_dir)
         _NB_MODELS[key] = naive_bayes.fit_scorer(training_rows(spark, data_dir), "text", "target",

@@ -53,7 +53,7 @@ _PRODUCTION: dict = {}
 def production_model(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
     """Train (once per session and data folder) and save the production model;
     returns its saved path and its one-row report."""
-    key = (id(spark), data_dir)
+    key = (spark.sparkContext.applicationId, data_dir)
     if key not in _PRODUCTION:
         report, _, path = _train_and_report(spark, data_dir, models.unigram_lr(), "unigram_lr")
         _PRODUCTION[key] = (path, report.cache())

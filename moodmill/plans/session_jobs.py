@@ -274,7 +274,7 @@ def subject_model(spark: SparkSession, data_dir: str, k: int = 6):
     from moodmill.session import work_dir
     from moodmill.sources.models import save_model
 
-    key = (id(spark), data_dir, k)
+    key = (spark.sparkContext.applicationId, data_dir, k)
     if key not in _TOPIC_MODELS:
         texts = reports.stored_posts(_posts(spark, data_dir)).where(F.col("text").isNotNull())
         model, names = topics.fit_topics(texts, "text", k)
