@@ -56,7 +56,10 @@ def merge_batch_into(spark: SparkSession, table_path: str, flat_batch: DataFrame
     new = (merge_posts(flat_batch)
            .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
            .withColumn("post_day", _post_day(F.col("event_time"))))
-    days = [r.post_day for r in new.select("post_day").distinct().collect()]
+    # The UTC days the batch touches (copies of a status share its day): a
+    # short list that prunes the table scan to those partitions.
+    days = [r.post_day for r in flat_batch.select(_post_day(F.col("event_time")).alias("post_day"))
+            .distinct().collect()]
     if not days:
         return
     try:
