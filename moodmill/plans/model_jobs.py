@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.labels import label_three_class, sentiment_label, sentiment_label_inclusive
+from moodmill.functions.text import words
+from moodmill.operators import features
 from moodmill.operators import evaluation, models, naive_bayes, sampling
+from moodmill.operators.stages import positive_probability
 from moodmill.plans import corpus_jobs, feed_jobs
 from moodmill.session import work_dir
 from moodmill.sources.corpus import register_view
@@ -148,8 +151,7 @@ def tune_lr(spark: SparkSession, data_dir: str, regs=(0.1, 0.01, 0.001), mixes=(
         reg, mix = point
         lr = LogisticRegression(featuresCol="unigram_features", labelCol="target", regParam=reg,
                                 elasticNetParam=mix, maxIter=150).fit(featured)
-        scored = lr.transform(valid_feat).withColumn("p", F.get(
-            __import__("pyspark.ml.functions", fromlist=["vector_to_array"]).vector_to_array("probability"), 1))
+        scored = lr.transform(valid_feat).withColumn("p", positive_probability("probability"))
         return (reg, mix, evaluation.auc_value(scored, "p", "_pos"))
 
     try:
@@ -172,8 +174,7 @@ def tune_naive_bayes(spark: SparkSession, data_dir: str, grid=(0.0, 0.5, 1.0, 10
     rows = corpus_jobs.training_rows(spark, data_dir)
     train, valid = sampling.sample_train_test(rows, "id", 10, sampling.VALIDATION_SALT)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    from moodmill.functions.text import words
-    vocab = corpus_jobs.features.fit_vocabulary(train.withColumn("words", words("text")), "words",
+    vocab = features.fit_vocabulary(train.withColumn("words", words("text")), "words",
                                                 corpus_jobs.VOCAB_SIZE, corpus_jobs.MIN_DF).cache()
 
     def fit_and_score(s):

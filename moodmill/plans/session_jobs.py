@@ -305,6 +305,5 @@ def sentiment_by_subject(spark: SparkSession, data_dir: str, k: int = 6) -> Data
 
 def subject_options(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """Values for the subject drop-down: every subject name, plus All."""
-    from moodmill.operators import topics
     _, names = subject_model(spark, data_dir, k)
     return reports.filter_options(names, "subject")

@@ -1,6 +1,5 @@
 import json
 
-from pyspark.sql import functions as F
 
 from moodmill.operators import normalize as N
 

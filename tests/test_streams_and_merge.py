@@ -3,13 +3,14 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from moodmill.operators import normalize, posts as posts_ops
 from moodmill.operators.feed import lower_tags
 from moodmill.plans import feed_jobs, session_jobs, stream_jobs
 from moodmill.sources.status import read_status_stream
-from moodmill.streaming import ingest, windows
+from moodmill.streaming import ingest
 from moodmill.streaming.common import await_batches
 
 
@@ -23,7 +24,7 @@ def scratch():
 def _land(spark, src, folder, parts):
     """Land the table as ``parts`` files in msg_id order, one per future batch."""
     lines = spark.read.parquet(src).withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("msg_id")))
+        Window.orderBy("msg_id")))
     files = []
     for p in range(1, parts + 1):
         out = os.path.join(folder, f"part-{p:03d}")
@@ -78,7 +79,7 @@ def test_incremental_merge_equals_one_pass(spark, sf0001, scratch):
     one_pass = posts_ops.merge_posts(flat).select(*posts_ops.MERGED_COLUMNS)
     table = os.path.join(scratch, "posts")
     batches = flat.withColumn("_b", F.ntile(3).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("landed_at", "msg_id"))).cache()
+        Window.orderBy("landed_at", "msg_id"))).cache()
     for b in (1, 2, 3):
         posts_ops.merge_batch_into(spark, table, batches.where(F.col("_b") == b).drop("_b"), b)
     # merging a batch again, and all of them again, changes nothing
