@@ -386,3 +386,15 @@ SELECT n.comparison, n.mode, target_rows, other_rows,
        CASE WHEN target_rows > 0 AND other_rows > 0 THEN wins / (target_rows * other_rows) END AS auc
 FROM n LEFT JOIN w USING (comparison, mode)
 """
+
+TOP_SENTIMENT_TERMS_SQL = r"""
+WITH m AS (""" + NAIVE_BAYES_MODEL_SQL + r"""),
+o AS (SELECT term, max(CASE WHEN class = 1 THEN ln(probability) END)
+                   - max(CASE WHEN class = 0 THEN ln(probability) END) AS log_odds
+      FROM m WHERE term IS NOT NULL GROUP BY term)
+SELECT 'positive' AS side, CAST(row_number() OVER (ORDER BY log_odds DESC, term) AS INTEGER) AS rank, term, log_odds
+FROM o QUALIFY rank <= 20
+UNION ALL
+SELECT 'negative', CAST(row_number() OVER (ORDER BY log_odds, term) AS INTEGER) AS rank, term, log_odds
+FROM o QUALIFY rank <= 20
+"""

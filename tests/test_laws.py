@@ -61,3 +61,17 @@ def test_hot_account_posts_score_positive(spark, sf001):
     counts = {r.label: r["count"] for r in labels}
     assert counts.get(2, 0) > 0.5 * sum(counts.values())
     assert scored.where((F.col("p_positive") < 0) | (F.col("p_positive") > 1)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clean_tokens_laws(spark, data_root, folder):
+    from moodmill.functions.stopwords import stopword_list
+    stops = set(stopword_list())
+    d = os.path.join(data_root, folder)
+    rows = corpus_jobs.clean_tokens(spark, d).collect()
+    assert len(rows) == spark.read.parquet(os.path.join(d, "train_corpus.parquet")).count()
+    for r in rows:
+        assert r.tokens is not None
+        for t in r.tokens:
+            assert t and not any(ch.isspace() for ch in t), (r.id, t)
+            assert t.lower() not in stops, (r.id, t)
