@@ -128,7 +128,8 @@ def evaluate_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- tuning -------------------------------------------------------------------
 
 def _grid_auc(fit_and_score, points, parallelism: int = 3):
-    """Evaluate grid points concurrently (Spark schedules the jobs side by side)."""
+    """Evaluate independent fits concurrently: each thread submits its own
+    Spark jobs, which the scheduler runs side by side on the cluster."""
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(fit_and_score, points))
 
@@ -218,6 +219,7 @@ def tune_pca(spark: SparkSession, data_dir: str, ks=(200, 250, 300), unigram_voc
         return (k, evaluation.auc_value(scored, "p_positive", "_pos"))
 
     try:
+        # One at a time: each fit holds a dense covariance of the feature width.
         results = [fit_and_score(k) for k in ks]
     finally:
         for df in (prepared, featured, valid_feat):
@@ -232,11 +234,14 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out AUC of every recipe on one shared split, ranked."""
     train, test = _split(spark, data_dir)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    results = []
+
+    def fit_and_score(name):
+        model = models.fit_recipe(models.RECIPES[name](), train)
+        return (name, models.held_out_auc(model, test))
+
     try:
-        for name, make in models.RECIPES.items():
-            model = models.fit_recipe(make(), train)
-            results.append((name, models.held_out_auc(model, test)))
+        # One recipe at a time: the perceptron and PCA fits are memory-heavy.
+        results = [fit_and_score(name) for name in models.RECIPES]
     finally:
         train.unpersist()
     order = sorted(results, key=lambda r: (-(r[1] if r[1] is not None else float("-inf")), r[0]))

@@ -19,6 +19,9 @@ SESSION_DEFAULTS = {
 }
 
 
+LOCAL_DRIVER_MEMORY = "8g"
+
+
 def build_session(master: str | None = None, app_name: str = "moodmill",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -30,6 +33,9 @@ def build_session(master: str | None = None, app_name: str = "moodmill",
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master and master.startswith("local") and "spark.driver.memory" not in (extra or {}):
+        # A local session runs everything in the driver JVM.
+        builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
