@@ -101,7 +101,9 @@ def merge_batch_into(spark: SparkSession, table_path: str, flat_batch: DataFrame
         # overwrite stages the new files and swaps the partitions only at job
         # commit, so every read (and any retried task) still sees the old files.
 
-    (combined.select(*MERGED_COLUMNS, "last_batch", "post_day")
+    # Cluster rows by day for few files per partition; adaptive execution
+    # splits a hot day over several tasks instead of one.
+    (combined.select(*MERGED_COLUMNS, "last_batch", "post_day").hint("rebalance", "post_day")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("post_day")

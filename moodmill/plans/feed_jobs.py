@@ -55,7 +55,8 @@ def merge_posts_by_id(spark: SparkSession, data_dir: str, batch_days: int = 7) -
     root = work_dir(spark, "posts_by_id")
     flat = flat_posts(spark, data_dir, extra=["landed_at"]).where(F.col("post_id").isNotNull())
     batch = F.floor(F.unix_seconds("landed_at") / F.lit(batch_days * 86_400)).cast("bigint")
-    flat.withColumn("merge_batch", batch).write.partitionBy("merge_batch").parquet(f"{root}/staged")
+    (flat.withColumn("merge_batch", batch).hint("rebalance", "merge_batch")
+     .write.partitionBy("merge_batch").parquet(f"{root}/staged"))
     staged = spark.read.parquet(f"{root}/staged")
     # One id per landing window: a bounded list, merged in order.
     batches = sorted(r.merge_batch for r in staged.select("merge_batch").distinct().collect())

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.labels import label_three_class, sentiment_label, sentiment_label_inclusive
 from moodmill.functions.text import words
-from moodmill.operators import features
-from moodmill.operators import evaluation, models, naive_bayes, sampling
+from moodmill.operators import evaluation, features, models, naive_bayes, sampling
 from moodmill.operators.stages import positive_probability
 from moodmill.plans import corpus_jobs, feed_jobs
 from moodmill.session import work_dir
@@ -41,9 +40,9 @@ def _train_and_report(spark, data_dir, recipe: models.Recipe, save_as: str) -> t
     model = models.fit_recipe(recipe, train)
     path = save_model(model, work_dir(spark, f"models/{save_as}"))
     auc = models.held_out_auc(model, test)
-    counts = (train.agg(F.count("*").alias("train_rows"))
-              .join(test.agg(F.count("*").alias("test_rows")), how="cross"))
-    row = counts.first()
+    sided = sampling.split_side(training_rows(spark, data_dir), "id", keep_null_ids=True)
+    row = sided.agg(F.count_if(F.col("side") == "train").alias("train_rows"),
+                    F.count_if(F.col("side") == "test").alias("test_rows")).first()
     report = spark.createDataFrame(
         [(recipe.name, row["train_rows"], row["test_rows"], auc)],
         "recipe string, train_rows bigint, test_rows bigint, auc double")
