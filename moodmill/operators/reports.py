@@ -53,6 +53,18 @@ def latency_series(diagnostics: DataFrame) -> DataFrame:
                               F.sum("count").over(w).alias("running_count"), "latency")
 
 
+def latency_quantiles(diagnostics: DataFrame) -> DataFrame:
+    """Per session: batches with a latency, their median and 95th-percentile
+    latency (linear interpolation) and the worst latency.  Exact percentiles
+    hold one value per batch of the session, a small group."""
+    known = diagnostics.where(F.col("latency").isNotNull())
+    return (known.groupBy("session_id")
+            .agg(F.count("*").alias("batches"),
+                 F.percentile(F.col("latency"), F.lit(0.5)).alias("p50_latency"),
+                 F.percentile(F.col("latency"), F.lit(0.95)).alias("p95_latency"),
+                 F.max("latency").alias("max_latency")))
+
+
 def post_rate(session_posts: DataFrame, every: str = "1 minute") -> DataFrame:
     """Posts per session and time bucket (UTC minutes by default)."""
     posts = with_event_time(stored_posts(session_posts)).where(F.col("event_time").isNotNull())

@@ -39,6 +39,20 @@ def city_sentiment_nb(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(*label_counts("label")))
 
 
+def author_sentiment_daily(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Daily class counts of the ``k`` most active accounts (by posts with a
+    known author, ties by id) in the scored feed, to see whether campaign or
+    bot accounts skew the sentiment series."""
+    from moodmill.operators.feed import top_authors
+
+    top = top_authors(feed_jobs.merged_posts(spark, data_dir), k).select("author_id", "rank")
+    scored = scored_feed(spark, data_dir)
+    # At most k accounts: a bounded side of the join.
+    joined = scored.join(F.broadcast(top), "author_id")
+    return (joined.groupBy("rank", "author_id", F.to_date("event_time").alias("day"))
+            .agg(*label_counts("label")))
+
+
 # Reference SQL (DuckDB dialect).  The model statement is the naive Bayes
 # table of corpus_jobs; each post is scored from its words.
 
@@ -85,3 +99,13 @@ FROM p JOIN c ON lower(regexp_replace(split_part(p.place_name, ',', 1), '^[\s\p{
                  = lower(c.city)
 GROUP BY 1, 2
 """
+
+AUTHOR_SENTIMENT_DAILY_SQL = r"""
+WITH s AS (""" + SCORED_FEED_SQL + r"""),
+m AS (SELECT author_id FROM (""" + feed_jobs.MERGED_POSTS_SQL + r""") WHERE author_id IS NOT NULL),
+a AS (SELECT author_id, count(*) AS n FROM m GROUP BY 1),
+t AS (SELECT author_id, CAST(row_number() OVER (ORDER BY n DESC, author_id) AS INTEGER) AS rank FROM a
+      QUALIFY rank <= 20)
+SELECT t.rank, s.author_id, CAST(s.event_time AS DATE) AS day, """ + _CLASS_MIX + r"""
+FROM s JOIN t USING (author_id) GROUP BY 1, 2, 3
+"""

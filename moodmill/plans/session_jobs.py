@@ -28,6 +28,11 @@ def latency_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latency_series(batch_diagnostics(spark, data_dir))
 
 
+def session_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream health per session: median, 95th percentile and worst batch latency."""
+    return reports.latency_quantiles(batch_diagnostics(spark, data_dir))
+
+
 def post_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.post_rate(_posts(spark, data_dir))
 
@@ -144,6 +149,12 @@ SELECT session_id, batch_id, count AS batch_count,
 FROM (""" + BATCH_DIAGNOSTICS_SQL + r""")
 """
 
+SESSION_LATENCY_QUANTILES_SQL = r"""
+SELECT session_id, count(*) AS batches, quantile_cont(latency, 0.5) AS p50_latency,
+       quantile_cont(latency, 0.95) AS p95_latency, max(latency) AS max_latency
+FROM (""" + BATCH_DIAGNOSTICS_SQL + r""") WHERE latency IS NOT NULL GROUP BY 1
+"""
+
 POST_RATE_SQL = r"""
 SELECT session_id, date_trunc('minute', event_time) AS minute, count(*) AS posts
 FROM (""" + STORED_POSTS_SQL + r""") WHERE event_time IS NOT NULL GROUP BY 1, 2
