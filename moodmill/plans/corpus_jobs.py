@@ -289,7 +289,7 @@ d AS (""" + TRAINING_WORDS_SQL + r"""),
 t AS (SELECT target, unnest(ws) AS term FROM d),
 c AS (SELECT target AS class, term, count(*) AS n FROM t JOIN v USING (term) GROUP BY 1, 2),
 g AS (SELECT class, term, coalesce(n, 0) AS n
-      FROM (SELECT term FROM v) CROSS JOIN (VALUES (0), (1)) k(class) LEFT JOIN c USING (class, term))
+      FROM (SELECT term, unnest([0, 1]) AS class FROM v) LEFT JOIN c USING (class, term))
 SELECT CAST(class AS INTEGER) AS class, term,
        (n + 1.0) / (sum(n) OVER (PARTITION BY class) + (SELECT count(*) FROM v)) AS probability FROM g
 UNION ALL
@@ -346,9 +346,9 @@ CONFUSION_MATRIX_SQL = r"""
 WITH s AS (SELECT CAST(floor(label / 2) AS INTEGER) AS true_class,
                   CASE WHEN p_positive <= 0.33 THEN 0 WHEN p_positive >= 0.66 THEN 2 ELSE 1 END AS predicted_class
            FROM (""" + SCORE_NAIVE_BAYES_SQL + r""") WHERE label IN (0, 2, 4))
-SELECT t.c AS true_class, p.c AS predicted_class, count(s.true_class) AS count
-FROM (VALUES (0), (1), (2)) t(c) CROSS JOIN (VALUES (0), (1), (2)) p(c)
-LEFT JOIN s ON s.true_class = t.c AND s.predicted_class = p.c GROUP BY 1, 2
+SELECT g.tc AS true_class, g.pc AS predicted_class, count(s.true_class) AS count
+FROM (SELECT t, unnest([0, 1, 2]) AS p FROM (SELECT unnest([0, 1, 2]) AS t)) g(tc, pc)
+LEFT JOIN s ON s.true_class = g.tc AND s.predicted_class = g.pc GROUP BY 1, 2
 """
 
 CONFUSION_MATRIX_NORMALIZED_SQL = r"""
