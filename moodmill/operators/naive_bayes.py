@@ -36,15 +36,18 @@ def probability_table(docs: DataFrame, terms_col: str, class_col: str, vocab: Da
     cells = grid.join(counts.withColumnRenamed(class_col, "class"), ["class", "term"], "left") \
         .withColumn("n", F.coalesce("n", F.lit(0)))
     class_total = F.sum("n").over(Window.partitionBy("class"))
+    # try_divide: with no smoothing, a class without vocabulary words has no
+    # defined probabilities (NULL rather than an error).
     terms = cells.select(F.col("class").cast("int"), "term",
-                         ((F.col("n") + F.lit(s)) / (class_total + n_terms * F.lit(s))).alias("probability"))
+                         F.try_divide(F.col("n") + F.lit(s), class_total + n_terms * F.lit(s)).alias("probability"))
     rows = docs.groupBy(F.col(class_col).alias("class")).agg(F.count("*").alias("rows"))
     all_rows = docs.agg(F.count("*")).scalar()
     priors = (docs.sparkSession.range(len(CLASSES))
               .select(F.col("id").cast("int").alias("class"))
               .join(rows, "class", "left")
               .select("class", F.lit(None).cast("string").alias("term"),
-                      ((F.coalesce("rows", F.lit(0)) + F.lit(s)) / (all_rows + F.lit(2 * s))).alias("probability")))
+                      F.try_divide(F.coalesce("rows", F.lit(0)) + F.lit(s), all_rows + F.lit(2 * s))
+                      .alias("probability")))
     return priors.unionByName(terms)
 
 

@@ -137,3 +137,12 @@ def test_text_feature_steps_chain(spark):
     assert rows[0].kept == ["love", "new", "phone", ":)"] and rows[0].stems == ["love", "new", "phone", ":)"]
     assert rows[5].kept == [] and len(rows[0].scaled) == 2
     assert "love" in cv.vocabulary
+
+
+def test_naive_bayes_without_smoothing_has_no_error(spark):
+    docs = spark.createDataFrame([("a b", 1), ("a", 1)], "text string, target int").withColumn("words", X.words("text"))
+    vocab = features.fit_vocabulary(docs, "words", 10, 1)
+    table = {(r["class"], r.term): r.probability
+             for r in naive_bayes.probability_table(docs, "words", "target", vocab, 0.0).collect()}
+    assert table[(0, None)] == 0.0 and table[(1, None)] == 1.0
+    assert table[(0, "a")] is None and table[(1, "a")] == pytest.approx(2 / 3)
