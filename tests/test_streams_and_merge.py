@@ -10,7 +10,7 @@ from moodmill.operators import normalize, posts as posts_ops
 from moodmill.operators.feed import lower_tags
 from moodmill.plans import feed_jobs, session_jobs, stream_jobs
 from moodmill.sources.status import read_status_stream
-from moodmill.streaming import ingest
+from moodmill.streaming import ingest, windows
 from moodmill.streaming.common import await_batches
 
 
@@ -186,3 +186,17 @@ def test_classifier_restart_keeps_session_and_writes_once(spark, sf0001, scratch
     diag = spark.read.parquet(os.path.join(root, "batches"))
     assert diag.count() == 3 and diag.select("batch_id").distinct().count() == 3
     assert diag.where(F.col("latency").isNotNull() & F.col("created_at_unix").isNull()).count() == 0
+
+
+def test_live_summary_with_a_processing_time_trigger(spark, sf0001, scratch):
+    from moodmill.plans.stream_jobs import table_stream
+    posts = table_stream(spark, sf0001, "session_posts")
+    sink, ckpt = os.path.join(scratch, "summary"), os.path.join(scratch, "ckpt")
+    query = windows.start_live_summary(posts, sink, ckpt, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = _rows(windows.read_live_summary(spark, sink))
+    again = _rows(stream_jobs.live_summary(spark, sf0001))
+    assert got == again and len(got) > 0
