@@ -47,19 +47,28 @@ def _post_day(col) -> F.Column:
     return F.coalesce(F.date_format(col, "yyyy-MM-dd"), F.lit("none"))
 
 
-def merge_batch_into(spark: SparkSession, table_path: str, flat_batch: DataFrame, batch_id: int) -> None:
+def post_day(col) -> F.Column:
+    """The table partition of a post: its UTC day, or 'none' without a time."""
+    return _post_day(col)
+
+
+def merge_batch_into(spark: SparkSession, table_path: str, flat_batch: DataFrame, batch_id: int,
+                     days: list[str] | None = None) -> None:
     """Upsert one batch of flat posts into the posts table at ``table_path``.
 
     Batches must be merged in landing order; a batch id already merged into a
-    post is skipped for that post, which makes replays harmless.
+    post is skipped for that post, which makes replays harmless.  ``days``
+    may pass the batch's partitions (``post_day`` values) when the caller
+    already knows them.
     """
     new = (merge_posts(flat_batch)
            .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
            .withColumn("post_day", _post_day(F.col("event_time"))))
     # The UTC days the batch touches (copies of a status share its day): a
     # short list that prunes the table scan to those partitions.
-    days = [r.post_day for r in flat_batch.select(_post_day(F.col("event_time")).alias("post_day"))
-            .distinct().collect()]
+    if days is None:
+        days = [r.post_day for r in flat_batch.select(_post_day(F.col("event_time")).alias("post_day"))
+                .distinct().collect()]
     if not days:
         return
     try:

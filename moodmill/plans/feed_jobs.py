@@ -58,10 +58,16 @@ def merge_posts_by_id(spark: SparkSession, data_dir: str, batch_days: int = 7) -
     (flat.withColumn("merge_batch", batch).hint("rebalance", "merge_batch")
      .write.partitionBy("merge_batch").parquet(f"{root}/staged"))
     staged = spark.read.parquet(f"{root}/staged")
-    # One id per landing window: a bounded list, merged in order.
-    batches = sorted(r.merge_batch for r in staged.select("merge_batch").distinct().collect())
-    for b in batches:
-        posts_ops.merge_batch_into(spark, f"{root}/posts", staged.where(F.col("merge_batch") == b).drop("merge_batch"), b)
+    # The (landing window, post day) pairs of all batches in one pass: a list
+    # bounded by weeks times days, which drives the merges in landing order.
+    pairs = (staged.select("merge_batch", posts_ops.post_day(F.col("event_time")).alias("post_day"))
+             .distinct().collect())
+    days: dict[int, list[str]] = {}
+    for r in pairs:
+        days.setdefault(r.merge_batch, []).append(r.post_day)
+    for b in sorted(days):
+        batch = staged.where(F.col("merge_batch") == b).drop("merge_batch")
+        posts_ops.merge_batch_into(spark, f"{root}/posts", batch, b, days=sorted(days[b]))
     return posts_ops.read_posts_table(spark, f"{root}/posts")
 
 
