@@ -63,3 +63,13 @@ def read_live_summary(spark: SparkSession, sink: str) -> DataFrame:
     latest = F.row_number().over(Window.partitionBy("session_id", "window_start").orderBy(F.desc("batch_id")))
     return (log.withColumn("_v", latest).where(F.col("_v") == 1)
             .select("session_id", "window_start", "posts", "negative", "neutral", "positive"))
+
+
+def compact_live_summary(spark: SparkSession, sink: str, out: str) -> DataFrame:
+    """Write the latest version of every window of an update log to a new
+    table ``out`` (the log itself is left as it is) and read it back.
+
+    A long-running summary appends one small partition per batch; readers of
+    the compacted table scan one row per window instead of every version."""
+    read_live_summary(spark, sink).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)

@@ -200,3 +200,13 @@ def test_live_summary_with_a_processing_time_trigger(spark, sf0001, scratch):
     got = _rows(windows.read_live_summary(spark, sink))
     again = _rows(stream_jobs.live_summary(spark, sf0001))
     assert got == again and len(got) > 0
+
+
+def test_live_summary_compaction(spark, sf0001, scratch):
+    from moodmill.plans.stream_jobs import table_stream
+    sink, ckpt = os.path.join(scratch, "log"), os.path.join(scratch, "ckpt")
+    await_batches(windows.start_live_summary(table_stream(spark, sf0001, "session_posts"), sink, ckpt,
+                                             trigger={"availableNow": True}))
+    compacted = windows.compact_live_summary(spark, sink, os.path.join(scratch, "compacted"))
+    assert _rows(compacted) == _rows(windows.read_live_summary(spark, sink))
+    assert compacted.select("session_id", "window_start").distinct().count() == compacted.count()
