@@ -19,19 +19,20 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _tables() -> tuple[np.ndarray, ...]:
     rng = np.random.default_rng(20260301)
     byte_code = rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     folded = byte_code.copy()
     folded[ord("A"):ord("Z") + 1] = byte_code[ord("a"):ord("z") + 1]
     separator = np.zeros(256, bool)
     separator[[32, 9, 10, 11, 12, 13]] = True
+    marks = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
     size = PIECE_BYTES + 1
     with np.errstate(over="ignore"):
         power = np.cumprod(np.r_[np.uint64(1), np.full(size - 1, _ODD, np.uint64)], dtype=np.uint64)
         inverse = np.uint64(pow(int(_ODD), -1, 2**64))
         unpower = np.cumprod(np.r_[np.uint64(1), np.full(size - 1, inverse, np.uint64)], dtype=np.uint64)
-    return byte_code, folded, separator, power, unpower
+    return byte_code, folded, separator, marks, power, unpower
 
 
 _CACHE: list = []
@@ -57,15 +58,18 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[first:last], offsets - first
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True,
+                split_marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the offsets of each row's words in them.
 
-    ``fold_case`` treats A to Z as a to z.
+    ``fold_case`` treats A to Z as a to z; ``split_marks`` makes every ASCII
+    character but letters and digits a separator.
     """
     if not _CACHE:
         _CACHE.append(_tables())
-    byte_code, folded, separator, power, unpower = _CACHE[0]
+    byte_code, folded, separator, marks, power, unpower = _CACHE[0]
     codes = folded if fold_case else byte_code
+    separator = marks if split_marks else separator
     total = len(data)
     row_start = np.zeros(total + 1, bool)
     row_start[offsets] = True
