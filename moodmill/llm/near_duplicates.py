@@ -16,6 +16,7 @@ large groups of copies never turn into all their pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -59,9 +60,11 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             maps = [bitmap(hashes[a:b], w) for a, b, w in zip(bounds[:-1], bounds[1:], widths)]
             bands = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * BANDS),
                                              pa.array(keys.ravel().view(np.int64)))
+            short = [row.tobytes() for row in (keys >> np.uint64(32)).astype(np.uint32)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(node.view(np.int64)), pa.array(sizes), bands, pa.array(maps, pa.binary())],
-                ["id", "node", "n_shingles", "bands", "bitmap"])
+                [batch.column(0), pa.array(node.view(np.int64)), pa.array(sizes), bands,
+                 pa.array(short, pa.binary()), pa.array(maps, pa.binary())],
+                ["id", "node", "n_shingles", "bands", "short_keys", "bitmap"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +92,11 @@ def _search_blocks(percent: int):
             part = table["part"].to_numpy()
             fresh = np.r_[True, (block[1:] != block[:-1]) | (part[1:] != part[:-1])]
             group = np.unique(group, return_inverse=True)[1]
+            keys = np.frombuffer(b"".join(table["short_keys"].to_pylist()), np.uint32).reshape(-1, BANDS)
+            later = np.arange(BANDS) >= table["band"].to_numpy()[:, None]
             for x, y in similar_pairs(np.cumsum(fresh), size, group, table["bitmap"].to_pylist(), percent):
+                new = ((keys[x] != keys[y]) | later[x]).all(1)  # else an earlier band has the pair
+                x, y = x[new], y[new]
                 pairs = np.unique(np.stack([np.minimum(node[x], node[y]), np.maximum(node[x], node[y])], 1), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
@@ -124,6 +131,12 @@ def _compare(percent: int):
     return compare
 
 
+def join_components(known: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, component`` after joining the components that the links ``a, b`` connect."""
+    stars = known.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return stage(connected_components(stars.union(links)), "components")
+
+
 def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        percent: int = 75) -> DataFrame:
     """``id_col, n_shingles, component_id`` for every row of ``docs``.
@@ -136,11 +149,11 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = stage(texts.mapInArrow(
-        _signatures, "id long, node long, n_shingles long, bands array<long>, bitmap binary"), "signatures")
+        _signatures, "id long, node long, n_shingles long, bands array<long>, short_keys binary, bitmap binary"), "signatures")
     usable = signed.where("n_shingles > 0 and id is not null")
 
     nodes = usable.groupBy("node").agg(F.min("id").alias("id"), F.min("n_shingles").alias("n_shingles"))
-    rows = usable.select("node", "n_shingles", F.explode("bands").alias("block")).distinct()
+    rows = usable.select("node", "n_shingles", F.posexplode("bands").alias("band", "block")).distinct()
     shared = rows.groupBy("block").agg(F.count("*").alias("nodes")).where("nodes > 1")
     rows = stage(rows.join(shared, "block"), "blocks")
 
@@ -153,34 +166,41 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 .join(sets.withColumnRenamed("node", "b").withColumnRenamed("hashes", "y"), "b"))
         return full.select("a", "b", "x", "y").mapInArrow(_compare(percent), "a long, b long")
 
-    # Neighbours by size in several blocks: most copies, in linear time.
-    after = F.lead(F.struct("node", "n_shingles")).over(
-        Window.partitionBy("block").orderBy("n_shingles", "node"))
-    near = (rows.select("node", "n_shingles", after.alias("next"))
-            .where(f"100 * n_shingles >= {percent} * next.n_shingles")
-            .select(F.least("node", "next.node").alias("a"), F.greatest("node", "next.node").alias("b"))
-            .groupBy("a", "b").agg(F.count("*").alias("bands")).where(F.col("bands") >= EARLY_BANDS).select("a", "b"))
-    near = stage(near, "neighbours")
-    first = stage(links(near), "first-links")
-    known = stage(connected_components(first), "components")
+    # Neighbours by size in several blocks, again between what they joined: most copies, in linear time.
+    # Each round pairs nodes of about equal size anew.
+    known = docs.sparkSession.createDataFrame([], "node long, component long")
+    for turn in count():
+        owned = rows.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        after = F.lead(F.struct("node", "n_shingles", "component")).over(
+            Window.partitionBy("block").orderBy(F.floor(F.log2("n_shingles") * 4), F.xxhash64("node", F.lit(turn)), "node"))
+        near = (owned.select("node", "n_shingles", "component", after.alias("next"))
+                .where("component <> next.component")
+                .select(F.least("node", "next.node").alias("a"), F.greatest("node", "next.node").alias("b"))
+                .groupBy("a", "b").agg(F.count("*").alias("bands")).where(F.col("bands") >= EARLY_BANDS))
+        near = stage(near.select("a", "b"), "neighbours")
+        new = stage(links(near), "near-links")
+        joined = new.count()
+        if joined:
+            known = join_components(known, new)
+        if joined * 20 <= near.count():  # the search below finds the rest
+            break
 
     # All other pairs between different components of a block.
-    owned = rows.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = owned.groupBy("block").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     owned = owned.join(mixed.select("block"), "block", "left_semi")
     parts = F.ceil(F.col("nodes") / BLOCK_NODES)
     own = F.pmod(F.xxhash64("node"), parts)
     owned = (owned.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
              .withColumn("part", F.least("own", "other") * parts + F.greatest("own", "other")))
-    maps = usable.select("node", "bitmap").join(owned.select("node").distinct(), "node", "left_semi")
-    maps = maps.groupBy("node").agg(F.first("bitmap").alias("bitmap"))
-    searched = (owned.select("block", "part", "node", "n_shingles", "component").join(maps, "node")
+    maps = usable.select("node", "short_keys", "bitmap").join(owned.select("node").distinct(), "node", "left_semi")
+    maps = maps.groupBy("node").agg(F.first("short_keys").alias("short_keys"), F.first("bitmap").alias("bitmap"))
+    searched = (owned.select("block", "band", "part", "node", "n_shingles", "component").join(maps, "node")
                 .repartition("block", "part").sortWithinPartitions("block", "part")
-                .mapInArrow(_search_blocks(percent), "a long, b long").distinct())
-    second = stage(links(searched.join(near, ["a", "b"], "left_anti")), "second-links")
+                .mapInArrow(_search_blocks(percent), "a long, b long"))
+    last = stage(links(stage(searched, "candidates")), "links")
+    if not last.isEmpty():
+        known = join_components(known, last)
 
-    stars = known.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    known = connected_components(stars.union(second)) if not second.isEmpty() else known
     labels = nodes.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = labels.groupBy("component").agg(F.min("id").alias("component_id"))
     labels = stage(labels.join(least, "component").select("node", "component_id"), "labels")
