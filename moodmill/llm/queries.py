@@ -58,10 +58,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document: numbers by kind, places, and how many look live."""
     found = scan_secrets(read_table(spark, data_dir, "documents"))
     base = F.filter("spans", lambda s: s["base"])
-    numbers = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-               for kind in BASE_KINDS]
+
+    def number(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     live = F.size(F.filter("spans", lambda s: s["live"])).cast("long")
-    return found.select("doc_id", *numbers, F.sha2(span_text(base), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(number, BASE_KINDS), F.sha2(span_text(base), 256).alias("base_sha256"),
                         span_text(F.col("spans")).alias("spans"), live.alias("n_live"))
 
 
