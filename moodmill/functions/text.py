@@ -2,12 +2,13 @@
 
 Everything here is a JVM expression (regular expressions and higher-order
 array functions), so tokenising stays inside whole-stage code generation and
-never crosses into Python.  The patterns use only syntax that Java and RE2
-share (no look-around, no back-references).
+never crosses into Python.
 """
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,21 +27,17 @@ UNICODE_SPACE = r"[\p{Z}\x{1c}-\x{1f}\x{85}]"
 HTML_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
                  ("&apos;", "'"), ("&nbsp;", " "), ("&amp;", "&")]
 
-_EMOTICON = (r"(?:[<>]?[:;=8][\-o\*'^]?[\)\]\(\[dDpP/\\\}\{@\|]"
-             r"|[\)\]\(\[/\\\}\{@\|][\-o\*'^]?[:;=8][<>]?"
-             r"|</?3)")
 _WORD_CHARS = r"[\p{L}\p{N}\p{M}_]"
-TOKEN_PATTERN = (
-    r"("
-    r"(?:https?://|www\.)\S+"          # URLs
-    + "|" + _EMOTICON +                # emoticons, kept in their case
-    r"|@" + _WORD_CHARS + r"+"         # @handles
-    r"|#" + _WORD_CHARS + r"+"         # #hashtags
-    r"|" + _WORD_CHARS + r"+(?:['\x{2019}]" + _WORD_CHARS + r"+)*"  # words, inner apostrophes
-    r"|\.\.+"                          # ellipses
-    r"|\S"                             # any other single character
-    r")"
-)
+# Eyes, an optional nose and a mouth, either way round, or a heart; no letter or digit may touch it.
+_EMOTICON = (r"(?<![\p{L}\p{N}])(?:[:;=][-^']?[()\[\]DPp/|*]|[()\[\]][-^']?[:;=]|</?3)(?![\p{L}\p{N}])")
+TOKEN_PATTERN = "(" + "|".join([
+    r"(?i:https?://|www\.)\S+",
+    "[@#]" + _WORD_CHARS + "+",  # handles and hashtags
+    _EMOTICON,
+    _WORD_CHARS + r"+(?:['\x{2019}]" + _WORD_CHARS + "+)*",  # words with inner apostrophes
+    r"\.\.+",
+    r"\S",
+]) + ")"
 EMOTICON_FULL = "^" + _EMOTICON + "$"
 
 # The 32 ASCII punctuation characters; a token equal to one of them is dropped.
@@ -63,8 +60,22 @@ def ascii_words(c) -> Column:
     return F.coalesce(F.transform(runs, lambda w: F.lower(w)), F.array().cast("array<string>"))
 
 
+def _character(name: Column) -> Column:
+    """The character of an entity name such as ``eacute``, ``#8217`` or ``#x2019``; NULL for unknown names."""
+    known = F.create_map(*[F.lit(x) for pair in name2codepoint.items() for x in pair])
+    code = (F.when(name.rlike("^#[0-9]{1,7}$"), F.conv(F.substring(name, 2, 7), 10, 16))
+            .when(name.rlike("^#[xX][0-9A-Fa-f]{1,6}$"), F.substring(name, 3, 6))
+            .otherwise(F.hex(F.try_element_at(known, name))))
+    return F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
+
+
 def decode_entities(c) -> Column:
-    out = _col(c)
+    """HTML entities, named or numeric, as the characters they stand for."""
+    names = F.array_distinct(F.regexp_extract_all(_col(c), F.lit("&(#?[A-Za-z0-9]+);"), 1))
+    others = F.filter(names, lambda n: n != "amp")
+    out = F.aggregate(others, _col(c), lambda text, n: F.coalesce(
+        F.replace(text, F.concat(F.lit("&"), n, F.lit(";")), _character(n)), text))
+    out = F.when(F.size(names) > 0, out).otherwise(_col(c))
     for entity, char in HTML_ENTITIES:
         out = F.replace(out, F.lit(entity), F.lit(char))
     return out

@@ -81,7 +81,9 @@ def auc(df: DataFrame, score: str, positive: str, group_cols: list[str] | None =
                               area.alias("_area"))
     value = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                    F.col("_area") / (F.col("positives") * F.col("negatives")))
-    return out.select(*g, F.col("positives").cast("bigint"), F.col("negatives").cast("bigint"),
+    none = F.lit(0).cast("bigint")
+    return out.select(*g, F.coalesce(F.col("positives").cast("bigint"), none).alias("positives"),
+                      F.coalesce(F.col("negatives").cast("bigint"), none).alias("negatives"),
                       value.cast("double").alias("auc"))
 
 
@@ -93,21 +95,20 @@ def auc_value(df: DataFrame, score: str, positive: str) -> float | None:
 def class_pair_auc(df: DataFrame, score: str, label: str) -> DataFrame:
     """AUC of negative and of positive against neutral only ('pair') or against
     all other rows ('rest'); labels are polarity 0, 2, 4."""
-    lab = F.col(label)
-    sides = []
-    for comparison, target, ranked in (("negative", 0, F.lit(1.0) - F.col(score)),
-                                       ("positive", 4, F.col(score))):
-        for mode in ("pair", "rest"):
-            keep = (lab == target) | (lab == 2) if mode == "pair" else lab.isin(0, 2, 4)
-            sides.append(df.where(keep).select(
-                F.lit(comparison).alias("comparison"), F.lit(mode).alias("mode"),
-                ranked.alias("_score"), (lab == target).alias("_target")))
-    union = sides[0]
-    for s in sides[1:]:
-        union = union.unionByName(s)
-    out = auc(union, "_score", "_target", ["comparison", "mode"])
-    return out.select("comparison", "mode", F.col("positives").alias("target_rows"),
-                      F.col("negatives").alias("other_rows"), "auc")
+    lab, value = F.col(label), F.col(score)
+    sides = [(c, mode, target, ranked) for c, target, ranked in (("negative", 0, 1.0 - value), ("positive", 4, value))
+             for mode in ("pair", "rest")]
+    row = F.array(*[F.struct(F.lit(c).alias("comparison"), F.lit(mode).alias("mode"), ranked.alias("_score"),
+                             (lab == target).alias("_target"),
+                             ((lab == target) | (lab == 2) | F.lit(mode == "rest")).alias("_keep"))
+                    for c, mode, target, ranked in sides])
+    ranked = df.where(lab.isin(0, 2, 4)).select(F.explode(row).alias("r")).select("r.*").where("_keep")
+    out = auc(ranked, "_score", "_target", ["comparison", "mode"])
+    every = df.sparkSession.createDataFrame([side[:2] for side in sides], "comparison string, mode string")
+    none = F.lit(0).cast("bigint")
+    return every.join(out, ["comparison", "mode"], "left").select(
+        "comparison", "mode", F.coalesce("positives", none).alias("target_rows"),
+        F.coalesce("negatives", none).alias("other_rows"), "auc")
 
 
 def _class_grid(spark, true_col: str, pred_col: str, classes=(0, 1, 2)) -> DataFrame:

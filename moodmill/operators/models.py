@@ -57,9 +57,9 @@ class Recipe:
     features: list
     classifier: Callable[[int], list]
     params: dict = field(default_factory=dict)
-    # Training rows per partition: many for linear models, whose passes are
-    # cheap per row; few for trees and perceptrons, whose passes are compute-bound.
-    rows_per_partition: int = 100_000
+    # If set, training rows are dealt by their text to so many partitions, in order, so that row
+    # sampling inside the fit does not depend on how the input was partitioned.
+    partitions: int | None = None
 
 
 def unigram_lr(reg: float = 0.01, elastic_net: float = 0.5, vocab_size: int = 20_000, min_df: int = 3,
@@ -117,18 +117,19 @@ def naive_bayes_recipe(smoothing: float = 1.0, vocab_size: int = 20_000, min_df:
 
 
 def pca_gbt(k: int = 250, unigram_vocab: int = 10_000, ngram_vocab: int = 5_000, min_df: int = 3,
-            seed: int = 42) -> Recipe:
+            seed: int = 42, partitions: int = 8) -> Recipe:
     """Unigram and 1-gram TF-IDF blocks, principal components, scaling, boosted trees.
 
-    The component count is capped by the fitted feature width."""
+    ``k`` must not exceed the fitted feature width."""
     prep, feats = _two_blocks(1, unigram_vocab, ngram_vocab, min_df)
 
     def clf(width: int) -> list:
-        comps = max(1, min(k, width))
-        return [PCA(k=comps, inputCol="features", outputCol="pca_features"),
+        if k > width:
+            raise ValueError(f"{k} components asked for, but there are only {width} features")
+        return [PCA(k=k, inputCol="features", outputCol="pca_features"),
                 StandardScaler(withMean=True, withStd=True, inputCol="pca_features", outputCol="scaled_features"),
                 GBTClassifier(featuresCol="scaled_features", labelCol=LABEL, subsamplingRate=0.5, seed=seed)]
-    return Recipe("pca_gbt", prep, feats, clf, dict(k=k), rows_per_partition=2_000)
+    return Recipe("pca_gbt", prep, feats, clf, dict(k=k), partitions=partitions)
 
 
 def mlp(hidden: tuple[int, ...] = (32,), unigram_vocab: int = 15_000, ngram_vocab: int = 5_000,
@@ -138,7 +139,7 @@ def mlp(hidden: tuple[int, ...] = (32,), unigram_vocab: int = 15_000, ngram_voca
     clf = lambda width: [MultilayerPerceptronClassifier(
         featuresCol="features", labelCol=LABEL, layers=[width, *hidden, 2], blockSize=64, seed=1234,
         maxIter=max_iter)]
-    return Recipe("mlp", prep, feats, clf, dict(hidden=list(hidden)), rows_per_partition=1_000)
+    return Recipe("mlp", prep, feats, clf, dict(hidden=list(hidden)))
 
 
 RECIPES = {"unigram_lr": unigram_lr, "ngram_lr": ngram_lr, "combined_lr": combined_lr,
@@ -151,23 +152,6 @@ def _feature_width(feature_model: PipelineModel) -> int:
                if isinstance(stage, CountVectorizerModel))
 
 
-ROWS_PER_FIT_PARTITION = 100_000
-
-
-def fit_partitions(cached: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
-    """Materialise a cached training set and size its partitions for iterative fits.
-
-    Optimisers pass over the data once per iteration, and every pass pays a
-    task per partition.  The row count measured while caching decides how
-    many partitions are worth it (one per ``rows_per_partition`` rows); a
-    large training set keeps all of its partitions.
-    """
-    n = cached.count()
-    have = cached.rdd.getNumPartitions()
-    need = max(1, -(-n // rows_per_partition))
-    return cached.coalesce(need) if need < have else cached
-
-
 def prepare(recipe: Recipe, df: DataFrame) -> DataFrame:
     """Run a recipe's preparation stages (tokens, stems, n-grams)."""
     return PipelineModel(stages=list(recipe.prep)).transform(df)
@@ -179,8 +163,10 @@ def fit_recipe(recipe: Recipe, train: DataFrame, prepared: DataFrame | None = No
     ``prepared`` may pass rows already run through the preparation stages.
     """
     rows = prepared if prepared is not None else prepare(recipe, train)
-    rows = rows.withColumn(LABEL, F.col(LABEL).cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = fit_partitions(rows, recipe.rows_per_partition)
+    rows = rows.withColumn(LABEL, F.col(LABEL).cast("double"))
+    if recipe.partitions:
+        rows = rows.repartition(recipe.partitions, "text").sortWithinPartitions("text", LABEL)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         feat_model = Pipeline(stages=list(recipe.features)).fit(rows)
         featured = feat_model.transform(rows)

@@ -65,15 +65,21 @@ def is_blank(value: Column) -> Column:
     return value.isNull() | value.rlike(BLANK_LINE)
 
 
+def object_keys(value: Column) -> Column:
+    """Top-level keys of a line that is one complete JSON object and nothing else; NULL for other lines."""
+    alone = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).cast("array<variant>")
+    return F.when(F.size(alone) == 1, F.json_object_keys(value))
+
+
 def is_post(value: Column) -> Column:
     """A JSON object with a ``created_at`` key.  One top-level scan of the
     line; NULL (not a post) for lines that are not JSON objects."""
-    return ~is_blank(value) & F.array_contains(F.json_object_keys(value), "created_at")
+    return ~is_blank(value) & F.array_contains(object_keys(value), "created_at")
 
 
 def line_kind(value: Column) -> Column:
     """'blank', 'malformed', 'missing_created_at' or 'post' for a landed line."""
-    keys = F.json_object_keys(value)
+    keys = object_keys(value)
     return (F.when(is_blank(value), F.lit("blank"))
             .when(keys.isNull(), F.lit("malformed"))
             .when(~F.array_contains(keys, "created_at"), F.lit("missing_created_at"))

@@ -51,18 +51,12 @@ def classify_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("session_id", F.col("batch_id").cast("bigint"), *classify.SCORED_COLUMNS)
 
 
-# Lines landing this long before their post's time are not expected; the
-# recount of open windows reads lines landed from (watermark - window - slack).
-LANDING_SLACK = "INTERVAL 1 DAY"
-
-
 def stream_trending_hashtags(spark: SparkSession, data_dir: str, watermark: str = "2 hours") -> DataFrame:
     """Hourly hashtag counts from the landed stream.
 
     Windows the watermark has closed come from the streaming sink.  Windows
-    still open when the input is drained are counted from the lines landed
-    since shortly before the final watermark (a filter the scan pushes down),
-    each status once, so the report covers every hour."""
+    still open when the input is drained are counted from all landed lines,
+    each status once, so the report covers every hour whenever a line landed."""
     from moodmill.operators.posts import merge_posts
 
     root = work_dir(spark, "trending")
@@ -71,9 +65,6 @@ def stream_trending_hashtags(spark: SparkSession, data_dir: str, watermark: str
     closed = spark.read.parquet(f"{root}/windows").select("window_start", "hashtag", "posts")
     mark = final_watermark(query)
     lines = feed_jobs.status_lines(spark, data_dir)
-    if mark is not None:
-        cutoff = F.to_timestamp(F.lit(mark)) - F.expr("INTERVAL 1 HOUR") - F.expr(LANDING_SLACK)
-        lines = lines.where(F.col("landed_at") >= cutoff)
     recent = merge_posts(flatten_status_lines(lines, extra=["landed_at"])).where(F.col("event_time").isNotNull())
     hour = F.date_trunc("hour", "event_time")
     if mark is not None:

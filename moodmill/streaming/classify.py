@@ -34,11 +34,6 @@ def classify_stream(posts: DataFrame, model: PipelineModel) -> DataFrame:
         unix.alias("created_at_unix"), format_unix(unix).alias("created_at_timestamp"))
 
 
-def project_scored(df: DataFrame) -> DataFrame:
-    """Keep the published scored-post columns, dropping features and vectors."""
-    return df.select(*SCORED_COLUMNS)
-
-
 def batch_stats(batch: DataFrame, batch_id: int) -> DataFrame:
     """Oldest event time and count of non-NULL texts of a batch, tagged with its id
     (an empty batch gives a NULL time and 0)."""
@@ -69,9 +64,3 @@ def start_classifier(posts: DataFrame, model: PipelineModel, sink_root: str, ses
 
     writer = scored.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
-
-
-def write_session(stream: DataFrame, model: PipelineModel, root: str, session_id: str, checkpoint: str,
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Start live classification of a post stream into a session's sinks."""
-    return start_classifier(stream, model, root, session_id, checkpoint, trigger)

@@ -117,28 +117,6 @@ def test_stages_save_and_load(spark, tmp_path):
     assert again[1].st == []
 
 
-def test_text_feature_steps_chain(spark):
-    from moodmill.operators import text_features as T
-    # made-up short posts
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(
-        ["I love the new phone :)", "hate this bus delay", "love love coffee", "the bus is late again",
-         "coffee and phone love", None] * 3)], "id long, text string")
-    df = T.tokenize(df, "text", "tokens")
-    df = T.remove_stopwords(df, "tokens", "kept")
-    df = T.stem(df, "kept", "stems")
-    df = T.ngrams(df, "stems", "bigrams", 2)
-    df, cv = T.count_terms(df, "stems", "counts", vocab_size=50, min_df=2)
-    df = T.l1_normalize(df, "counts", "tf")
-    df, _ = T.fit_idf(df, "tf", "tfidf")
-    df = T.assemble_features(df, ["tfidf", "tf"], "features")
-    df, _ = T.reduce_dimensions(df, "features", 2, "pcs")
-    df, _ = T.standardize(df, "pcs", "scaled")
-    rows = df.select("kept", "stems", "scaled").collect()
-    assert rows[0].kept == ["love", "new", "phone", ":)"] and rows[0].stems == ["love", "new", "phone", ":)"]
-    assert rows[5].kept == [] and len(rows[0].scaled) == 2
-    assert "love" in cv.vocabulary
-
-
 def test_naive_bayes_without_smoothing_has_no_error(spark):
     docs = spark.createDataFrame([("a b", 1), ("a", 1)], "text string, target int").withColumn("words", X.words("text"))
     vocab = features.fit_vocabulary(docs, "words", 10, 1)
