@@ -182,7 +182,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         joined = new.count()
         if joined:
             known = join_components(known, new)
-        if joined * 20 <= near.count():  # the search below finds the rest
+        if joined * 100 <= near.count():  # the search below finds the rest
             break
 
     # All other pairs between different components of a block.
