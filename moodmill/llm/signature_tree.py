@@ -1,6 +1,6 @@
 """Signature trees over blocks of sets, searched in pairs with numpy.
 
-A set of ``n`` hashes has a bitmap of at least ``4 n`` bits.  Inner nodes hold
+A set of ``n`` hashes has a bitmap of at least ``8 n`` bits.  Inner nodes hold
 the OR of their children's bitmaps and the range of their sizes.  From these
 follows the largest overlap that any two sets below a pair of nodes can have;
 pairs of nodes that cannot reach the wanted similarity are not opened.
@@ -16,7 +16,7 @@ FRONTIER = 1 << 16
 
 def bitmap_bytes(sizes: np.ndarray) -> np.ndarray:
     """Bytes of the bitmaps of sets of these sizes: a power of two, 8 at least."""
-    return np.int64(8) << np.ceil(np.log2(np.maximum(sizes / 16, 1))).astype(np.int64)
+    return np.int64(8) << np.ceil(np.log2(np.maximum(sizes / 8, 1))).astype(np.int64)
 
 
 def bitmap(hashes: np.ndarray, n_bytes: int) -> bytes:
@@ -95,4 +95,5 @@ def similar_pairs(block: np.ndarray, size: np.ndarray, group: np.ndarray, maps:
                 raw = np.frombuffer(b"".join([maps[r] for r in rows[pick]]), np.uint64).reshape(int(pick.sum()), -1)
                 words[pick] = _fold(raw) if fold else raw
         for x, y in _search(block[rows], size[rows], group[rows], words, percent):
-            yield rows[x], rows[y]
+            own = ~(wide[x] & wide[y])  # two wide ones meet in the search of their own width
+            yield rows[x[own]], rows[y[own]]
