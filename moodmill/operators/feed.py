@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def _dated(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("event_time").isNotNull())
 
 
 def lower_tags(hashtags) -> F.Column:
-    """Distinct hashtags of a post after Unicode lower-casing."""
+    """Distinct hashtags of a post after Unicode lower-casing, NULLs left out."""
     col = F.col(hashtags) if isinstance(hashtags, str) else hashtags
-    return F.array_distinct(F.transform(F.coalesce(col, F.array().cast("array<string>")),
+    return F.array_distinct(F.transform(F.array_compact(F.coalesce(col, F.array().cast("array<string>"))),
                                         lambda h: F.lower(h)))
 
 

@@ -138,6 +138,7 @@ def post_fields(s: Column) -> dict[str, Column]:
             "text": full_text(s),
             "hashtags": extract_hashtags(s),
             "place_name": place_name(s),
+            "place_full_name": s["place"]["full_name"],
             "lon": lon,
             "lat": lat,
             "lang": s["lang"],
@@ -173,7 +174,7 @@ def status_rejects(lines: DataFrame) -> DataFrame:
     """Lines that cannot become posts, with the reason; keep-alives excluded."""
     value = F.col("value")
     rejected = lines.where(~is_blank(value) & ~F.coalesce(is_post(value), F.lit(False)))
-    reason = F.when(F.json_object_keys(value).isNull(), F.lit("malformed")).otherwise(F.lit("missing_created_at"))
+    reason = F.when(object_keys(value).isNull(), F.lit("malformed")).otherwise(F.lit("missing_created_at"))
     return rejected.select("msg_id", "landed_at", reason.alias("reason"), "value")
 
 

@@ -6,119 +6,59 @@ a single aggregation: the earliest landed copy (least ``landed_at``, then
 landed line has its own ``msg_id``).  The aggregate combines map-side, so only
 one row per post and partition crosses the shuffle.
 
-``merge_batch_into`` upserts one micro-batch into a stored posts table.  The
-table is partitioned by the post's UTC day, and only the days a batch touches
-are read and rewritten.  Every stored row remembers the last batch merged into it, so
-merging a batch again (a replay, or a retry after a crash half-way through the
-write) leaves the table unchanged.
+The stored posts table is a log of merged batches.  ``merge_into`` writes every
+batch to its own partition and touches no other, so a crash cannot harm older
+posts, and merging a batch again replaces it by the same rows.
+``read_posts_table`` folds the batches into one row per post.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MERGED_COLUMNS = ["post_id", "first_msg_id", "first_landed_at", "deliveries", "created_at",
                   "event_time", "text", "hashtags", "place_name", "lon", "lat", "lang"]
 
-_CARRIED = ["created_at", "event_time", "text", "hashtags", "place_name", "lon", "lat", "lang"]
+_CARRIED = MERGED_COLUMNS[4:]
 
 
-def merge_posts(flat: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """One row per non-NULL ``post_id`` from flat posts with ``msg_id`` and ``landed_at``.
-
-    ``carry`` names extra columns (for example ``author_id``) taken from the
-    earliest copy as well.
-    """
-    extra = list(carry or [])
-    first = F.min(F.struct(F.col("landed_at"), F.col("msg_id"), *[F.col(c) for c in _CARRIED + extra]))
-    merged = (flat.where(F.col("post_id").isNotNull())
-              .groupBy("post_id")
-              .agg(first.alias("_first"), F.count("*").alias("deliveries")))
-    return merged.select(
-        "post_id",
-        F.col("_first.msg_id").alias("first_msg_id"),
-        F.col("_first.landed_at").alias("first_landed_at"),
-        "deliveries",
-        *[F.col(f"_first.{c}").alias(c) for c in _CARRIED + extra])
+def _fold(rows: DataFrame, keys: list[str], landed_at: str, msg_id: str, deliveries: Column,
+          columns: list[str]) -> DataFrame:
+    """One row per ``keys``, with the ``columns`` of the earliest landed copy."""
+    first = F.min(F.struct(F.col(landed_at).alias("landed_at"), F.col(msg_id).alias("msg_id"), *columns))
+    folded = rows.groupBy(*keys).agg(first.alias("_first"), deliveries.alias("deliveries"))
+    return folded.select(
+        *keys, F.col("_first.msg_id").alias("first_msg_id"), F.col("_first.landed_at").alias("first_landed_at"),
+        "deliveries", *[F.col(f"_first.{c}").alias(c) for c in columns])
 
 
-def _post_day(col) -> F.Column:
-    return F.coalesce(F.date_format(col, "yyyy-MM-dd"), F.lit("none"))
-
+def merge_posts(flat: DataFrame, carry: list[str] | None = None, columns: list[str] | None = None,
+                by: list[str] | None = None) -> DataFrame:
+    """One row per non-NULL ``post_id`` from flat posts with ``msg_id`` and ``landed_at``.
 
-def post_day(col) -> F.Column:
-    """The table partition of a post: its UTC day, or 'none' without a time."""
-    return _post_day(col)
+    ``columns`` names what is taken from the earliest copy (by default all of
+    a post's columns) and ``carry`` adds more (for example ``author_id``).
+    Nothing else is shuffled.  ``by`` adds grouping columns.
+    """
+    wanted = (_CARRIED if columns is None else columns) + (carry or [])
+    return _fold(flat.where(F.col("post_id").isNotNull()), ["post_id", *(by or [])], "landed_at", "msg_id",
+                 F.count("*"), wanted)
 
 
-def merge_batch_into(spark: SparkSession, table_path: str, flat_batch: DataFrame, batch_id: int,
-                     days: list[str] | None = None) -> None:
-    """Upsert one batch of flat posts into the posts table at ``table_path``.
+def merge_into(table_path: str, flat: DataFrame, batch: Column) -> None:
+    """Merge flat posts into the posts table; ``batch`` tells each row's batch number.
 
-    Batches must be merged in landing order; a batch id already merged into a
-    post is skipped for that post, which makes replays harmless.  ``days``
-    may pass the batch's partitions (``post_day`` values) when the caller
-    already knows them.
+    A batch must come whole: it replaces what was merged under its number.
+    Any number of batches can be merged at once, in any order.
     """
-    new = (merge_posts(flat_batch)
-           .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
-           .withColumn("post_day", _post_day(F.col("event_time"))))
-    # The UTC days the batch touches (copies of a status share its day): a
-    # short list that prunes the table scan to those partitions.
-    if days is None:
-        days = [r.post_day for r in flat_batch.select(_post_day(F.col("event_time")).alias("post_day"))
-                .distinct().collect()]
-    if not days:
-        return
-    try:
-        old = spark.read.parquet(table_path).where(F.col("post_day").isin(days))
-    except Exception as err:  # the table does not exist before its first batch
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        old = None
-
-    if old is None:
-        combined = new
-    else:
-        o = old.alias("o")
-        n = new.alias("n")
-        joined = o.join(n, F.col("o.post_id") == F.col("n.post_id"), "full_outer")
-        already = F.col("o.post_id").isNotNull() & (
-            F.col("n.post_id").isNull() | (F.col("o.last_batch") >= F.lit(batch_id)))
-        only_new = F.col("o.post_id").isNull()
-        new_first = (F.struct(F.col("n.first_landed_at"), F.col("n.first_msg_id"))
-                     < F.struct(F.col("o.first_landed_at"), F.col("o.first_msg_id")))
-
-        def pick(c: str) -> F.Column:
-            return (F.when(already, F.col(f"o.{c}"))
-                    .when(only_new | new_first, F.col(f"n.{c}"))
-                    .otherwise(F.col(f"o.{c}")))
-
-        cols = [c for c in MERGED_COLUMNS if c not in ("post_id", "deliveries")]
-        deliveries = (F.when(already, F.col("o.deliveries"))
-                      .otherwise(F.coalesce(F.col("o.deliveries"), F.lit(0))
-                                 + F.coalesce(F.col("n.deliveries"), F.lit(0))))
-        last = F.when(already, F.col("o.last_batch")).otherwise(F.lit(batch_id).cast("bigint"))
-        combined = joined.select(
-            F.coalesce(F.col("o.post_id"), F.col("n.post_id")).alias("post_id"),
-            *[pick(c).alias(c) for c in cols],
-            deliveries.alias("deliveries"),
-            last.alias("last_batch"),
-            F.coalesce(F.col("o.post_day"), F.col("n.post_day")).alias("post_day"))
-        # The rewritten days are read from the table itself.  Dynamic partition
-        # overwrite stages the new files and swaps the partitions only at job
-        # commit, so every read (and any retried task) still sees the old files.
-
-    # Cluster rows by day for few files per partition; adaptive execution
-    # splits a hot day over several tasks instead of one.
-    (combined.select(*MERGED_COLUMNS, "last_batch", "post_day").hint("rebalance", "post_day")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("post_day")
-     .parquet(table_path))
+    merged = merge_posts(flat.withColumn("batch_id", batch.cast("bigint")), by=["batch_id"])
+    (merged.hint("rebalance", "batch_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(table_path))
 
 
 def read_posts_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged posts table in its published columns."""
-    return spark.read.parquet(table_path).select(*MERGED_COLUMNS)
+    """The posts table in its published columns, one row per post."""
+    return _fold(spark.read.parquet(table_path), ["post_id"], "first_landed_at", "first_msg_id",
+                 F.sum("deliveries"), _CARRIED).select(*MERGED_COLUMNS)

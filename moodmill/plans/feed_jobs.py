@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodmill.operators import feed, normalize, posts as posts_ops
 from moodmill.operators.filters import attenuate
+from moodmill.session import work_dir
 from moodmill.sources.tables import read_table, spread
 
 
@@ -18,10 +19,12 @@ def flat_posts(spark: SparkSession, data_dir: str, extra: list[str] | None = Non
     return normalize.flatten_status_lines(status_lines(spark, data_dir), extra=extra)
 
 
-def merged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per status id, with the author and extended flag of the first copy."""
-    flat = flat_posts(spark, data_dir, extra=["landed_at", "author_id", "extended"])
-    return posts_ops.merge_posts(flat, carry=["author_id", "extended"])
+def merged_posts(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per status id with ``columns`` of the first copy: by default
+    all of a post's columns, the author and the extended flag.  Only these
+    columns cross the shuffle."""
+    flat = flat_posts(spark, data_dir, extra=["landed_at", "author_id", "extended", "place_full_name"])
+    return posts_ops.merge_posts(flat, carry=["author_id", "extended"] if columns is None else None, columns=columns)
 
 
 def flatten_status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,59 +47,44 @@ def attenuate_posts(spark: SparkSession, data_dir: str, x: int = 3) -> DataFrame
 
 
 def merge_posts_by_id(spark: SparkSession, data_dir: str, batch_days: int = 7) -> DataFrame:
-    """The posts table keyed by status id, upserted batch by batch in landing order.
-
-    Flat posts are staged once, partitioned by landing batch (``batch_days``
-    of landing time each); every batch is then merged into the posts table,
-    and the table is returned.  ``merged_posts`` computes the same rows in a
-    single aggregation for reports that only need the result."""
-    from moodmill.session import work_dir
-
-    root = work_dir(spark, "posts_by_id")
-    flat = flat_posts(spark, data_dir, extra=["landed_at"]).where(F.col("post_id").isNotNull())
-    batch = F.floor(F.unix_seconds("landed_at") / F.lit(batch_days * 86_400)).cast("bigint")
-    (flat.withColumn("merge_batch", batch).hint("rebalance", "merge_batch")
-     .write.partitionBy("merge_batch").parquet(f"{root}/staged"))
-    staged = spark.read.parquet(f"{root}/staged")
-    # The (landing window, post day) pairs of all batches in one pass: a list
-    # bounded by weeks times days, which drives the merges in landing order.
-    pairs = (staged.select("merge_batch", posts_ops.post_day(F.col("event_time")).alias("post_day"))
-             .distinct().collect())
-    days: dict[int, list[str]] = {}
-    for r in pairs:
-        days.setdefault(r.merge_batch, []).append(r.post_day)
-    for b in sorted(days):
-        batch = staged.where(F.col("merge_batch") == b).drop("merge_batch")
-        posts_ops.merge_batch_into(spark, f"{root}/posts", batch, b, days=sorted(days[b]))
-    return posts_ops.read_posts_table(spark, f"{root}/posts")
+    """The posts table keyed by status id, merged from batches of ``batch_days`` of landing time.
+
+    All batches are merged in one pass, each into its own partition of the
+    table.  ``merged_posts`` computes the same rows without a stored table for
+    reports that only need the result."""
+    table = work_dir(spark, "posts_by_id") + "/posts"
+    batch = F.floor(F.unix_seconds("landed_at") / F.lit(batch_days * 86_400))
+    posts_ops.merge_into(table, flat_posts(spark, data_dir, extra=["landed_at"]), batch)
+    return posts_ops.read_posts_table(spark, table)
 
 
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.language_mix(merged_posts(spark, data_dir)).select("day", "lang", "posts", "share")
+    posts = merged_posts(spark, data_dir, ["event_time", "lang"])
+    return feed.language_mix(posts).select("day", "lang", "posts", "share")
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.stream_hourly_volume(merged_posts(spark, data_dir))
+    return feed.stream_hourly_volume(merged_posts(spark, data_dir, ["event_time", "place_name", "lang", "extended"]))
 
 
 def top_authors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    return feed.top_authors(merged_posts(spark, data_dir), k)
+    return feed.top_authors(merged_posts(spark, data_dir, ["author_id"]), k)
 
 
 def approx_distinct_authors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.approx_distinct_authors_daily(merged_posts(spark, data_dir))
+    return feed.approx_distinct_authors_daily(merged_posts(spark, data_dir, ["event_time", "author_id"]))
 
 
 def landing_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.landing_delay_quantiles(merged_posts(spark, data_dir))
+    return feed.landing_delay_quantiles(merged_posts(spark, data_dir, ["event_time"]))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.late_arrival_report(merged_posts(spark, data_dir))
+    return feed.late_arrival_report(merged_posts(spark, data_dir, ["event_time"]))
 
 
 def trending_hashtags_hourly(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return feed.trending_hashtags_hourly(merged_posts(spark, data_dir), k)
+    return feed.trending_hashtags_hourly(merged_posts(spark, data_dir, ["event_time", "hashtags"]), k)
 
 
 # Reference SQL (DuckDB dialect) stating what the feed jobs return, over the
@@ -120,6 +108,7 @@ s AS (
          TRY_CAST(json_extract_string(value, '$.id') AS BIGINT) AS post_id,
          json_extract_string(value, '$.created_at') AS created_at,
          json_extract_string(value, '$.lang') AS lang,
+         json_extract_string(value, '$.place.full_name') AS place_full_name,
          json_extract_string(value, '$.place.full_name') || ', ' ||
            json_extract_string(value, '$.place.country') AS place_name,
          json_extract_string(value, '$.place.bounding_box.type') AS box_type,
@@ -139,7 +128,7 @@ SELECT msg_id, post_id, created_at,
        CASE WHEN len(ring) > 0 THEN CASE WHEN box_type = 'Polygon'
             THEN list_sum(list_transform(ring, lambda v: v[2])) / len(ring) ELSE ring[1][2] END END AS lat,
        lang,
-       landed_at, author_id, extended
+       landed_at, author_id, extended, place_full_name
 FROM s
 """
 
@@ -173,7 +162,8 @@ ranked AS (
          count(*) OVER (PARTITION BY post_id) AS deliveries
   FROM flat WHERE post_id IS NOT NULL)
 SELECT post_id, msg_id AS first_msg_id, timezone('UTC', landed_at) AS first_landed_at, deliveries,
-       created_at, event_time, text, hashtags, place_name, lon, lat, lang, author_id, extended
+       created_at, event_time, text, hashtags, place_name, lon, lat, lang, author_id, extended,
+       place_full_name
 FROM ranked WHERE copy_no = 1
 """
 

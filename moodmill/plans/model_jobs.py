@@ -72,6 +72,11 @@ def train_ngram_lr(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     return _train_and_report(spark, data_dir, models.ngram_lr(n=n), "ngram_lr")[0]
 
 
+def train_bigram_lr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The n-gram recipe on pairs of stems, which recur far more often than triples."""
+    return train_ngram_lr(spark, data_dir, n=2)
+
+
 def train_combined_lr(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     return _train_and_report(spark, data_dir, models.combined_lr(n=n), "combined_lr")[0]
 
@@ -89,7 +94,7 @@ def score_posts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     the scored posts table."""
     path, _ = production_model(spark, data_dir)
     model = load_model(path)
-    posts = feed_jobs.merged_posts(spark, data_dir).select("post_id", "event_time", "text")
+    posts = feed_jobs.merged_posts(spark, data_dir, ["event_time", "text"])
     scored = models.score(model, posts).select(
         "post_id", "event_time", "text", "p_positive", sentiment_label("p_positive").alias("label"))
     out = work_dir(spark, "scored_posts")

@@ -12,29 +12,29 @@ from moodmill.operators.feed import label_counts, lower_tags, with_percentages
 from moodmill.plans import corpus_jobs, feed_jobs, session_jobs
 
 
-def scored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged posts with an event time, scored: ``p_positive`` and three-class ``label``."""
-    posts = feed_jobs.merged_posts(spark, data_dir).where(F.col("event_time").isNotNull())
+def scored_feed(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Merged posts with an event time, scored: ``columns``, ``p_positive`` and three-class ``label``."""
+    posts = feed_jobs.merged_posts(spark, data_dir, ["event_time", "text", *columns]).where(F.col("event_time").isNotNull())
     scored = corpus_jobs.score_with_naive_bayes(spark, data_dir, posts)
     return scored.withColumn("label", sentiment_label("p_positive"))
 
 
 def daily_sentiment_share_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily class counts and percentages of the scored feed."""
-    daily = scored_feed(spark, data_dir).groupBy(F.to_date("event_time").alias("day")).agg(*label_counts("label"))
+    daily = scored_feed(spark, data_dir, []).groupBy(F.to_date("event_time").alias("day")).agg(*label_counts("label"))
     return with_percentages(daily)
 
 
 def hashtag_sentiment_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class counts per lower-cased hashtag of the scored feed."""
-    tagged = scored_feed(spark, data_dir).select(F.explode(lower_tags("hashtags")).alias("hashtag"), "label")
+    tagged = scored_feed(spark, data_dir, ["hashtags"]).select(F.explode(lower_tags("hashtags")).alias("hashtag"), "label")
     return tagged.groupBy("hashtag").agg(*label_counts("label"))
 
 
 def city_sentiment_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily class counts of scored feed posts per monitored city."""
-    posts = scored_feed(spark, data_dir).where(F.col("place_name").isNotNull())
-    matched = filters.match_cities(posts, session_jobs.read_cities(spark, data_dir))
+    posts = scored_feed(spark, data_dir, ["place_full_name"])
+    matched = filters.match_cities(posts, session_jobs.read_cities(spark, data_dir), "place_full_name")
     return (matched.groupBy("city", F.to_date("event_time").alias("day"))
             .agg(*label_counts("label")))
 
@@ -45,8 +45,8 @@ def author_sentiment_daily(spark: SparkSession, data_dir: str, k: int = 20) -> D
     bot accounts skew the sentiment series."""
     from moodmill.operators.feed import top_authors
 
-    top = top_authors(feed_jobs.merged_posts(spark, data_dir), k).select("author_id", "rank")
-    scored = scored_feed(spark, data_dir)
+    top = top_authors(feed_jobs.merged_posts(spark, data_dir, ["author_id"]), k).select("author_id", "rank")
+    scored = scored_feed(spark, data_dir, ["author_id"])
     # At most k accounts: a bounded side of the join.
     joined = scored.join(F.broadcast(top), "author_id")
     return (joined.groupBy("rank", "author_id", F.to_date("event_time").alias("day"))
@@ -93,9 +93,9 @@ SELECT hashtag, """ + _CLASS_MIX + r""" FROM t WHERE hashtag IS NOT NULL GROUP B
 
 CITY_SENTIMENT_NB_SQL = r"""
 WITH c AS (""" + session_jobs.READ_CITIES_SQL + r"""),
-p AS (SELECT * FROM (""" + SCORED_FEED_SQL + r""") WHERE place_name IS NOT NULL)
+p AS (SELECT * FROM (""" + SCORED_FEED_SQL + r""") WHERE place_full_name IS NOT NULL)
 SELECT c.city, CAST(event_time AS DATE) AS day, """ + _CLASS_MIX + r"""
-FROM p JOIN c ON lower(regexp_replace(split_part(p.place_name, ',', 1), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+FROM p JOIN c ON lower(regexp_replace(split_part(p.place_full_name, ',', 1), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
                  = lower(c.city)
 GROUP BY 1, 2
 """

@@ -314,6 +314,17 @@ def sentiment_by_subject(spark: SparkSession, data_dir: str, k: int = 6) -> Data
     return reports.sentiment_by_subject(_with_subjects(spark, data_dir, posts, k), "subject")
 
 
+def subject_filter(spark: SparkSession, data_dir: str, subjects: tuple[str, ...] | None = None,
+                   k: int = 6) -> DataFrame:
+    """Stored posts of the chosen subjects, by default of the subject with the most posts."""
+    posts = assign_subjects(spark, data_dir, k)
+    if subjects is None:
+        counts = posts.where(F.col("subject").isNotNull()).groupBy("subject").count()
+        top = counts.orderBy(F.desc("count"), "subject").first()
+        subjects = (top["subject"],) if top else ()
+    return filters.filter_subjects(posts, list(subjects))
+
+
 def subject_options(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """Values for the subject drop-down: every subject name, plus All."""
     _, names = subject_model(spark, data_dir, k)

@@ -65,7 +65,8 @@ def stream_trending_hashtags(spark: SparkSession, data_dir: str, watermark: str
     closed = spark.read.parquet(f"{root}/windows").select("window_start", "hashtag", "posts")
     mark = final_watermark(query)
     lines = feed_jobs.status_lines(spark, data_dir)
-    recent = merge_posts(flatten_status_lines(lines, extra=["landed_at"])).where(F.col("event_time").isNotNull())
+    recent = merge_posts(flatten_status_lines(lines, extra=["landed_at"]), columns=["event_time", "hashtags"])
+    recent = recent.where(F.col("event_time").isNotNull())
     hour = F.date_trunc("hour", "event_time")
     if mark is not None:
         # A window is still open while its end is after the watermark.

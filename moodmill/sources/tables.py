@@ -14,16 +14,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that arrives in too few partitions over the cluster.
+def spread(df: DataFrame, min_partitions: int = 8) -> DataFrame:
+    """Deal out a scan that arrives in fewer than ``min_partitions`` partitions.
 
     Landed files can hold a single row group, which Spark reads as a single
-    task; text parsing then runs on one core.  A scan that already has at
-    least as many partitions as the cluster has cores is left alone, so at
-    scale this adds no shuffle.
+    task; text parsing then runs on one core.  Any larger scan is left alone,
+    so at scale this adds no shuffle.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() >= min_partitions:
         return df
-    return df.repartition(target)
+    return df.repartition(min_partitions)

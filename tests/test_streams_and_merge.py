@@ -81,14 +81,53 @@ def test_incremental_merge_equals_one_pass(spark, sf0001, scratch):
     batches = flat.withColumn("_b", F.ntile(3).over(
         Window.orderBy("landed_at", "msg_id"))).cache()
     for b in (1, 2, 3):
-        posts_ops.merge_batch_into(spark, table, batches.where(F.col("_b") == b).drop("_b"), b)
+        posts_ops.merge_into(table, batches.where(F.col("_b") == b).drop("_b"), F.lit(b))
     # merging a batch again, and all of them again, changes nothing
-    posts_ops.merge_batch_into(spark, table, batches.where(F.col("_b") == 2).drop("_b"), 2)
+    posts_ops.merge_into(table, batches.where(F.col("_b") == 2).drop("_b"), F.lit(2))
     for b in (1, 2, 3):
-        posts_ops.merge_batch_into(spark, table, batches.where(F.col("_b") == b).drop("_b"), b)
+        posts_ops.merge_into(table, batches.where(F.col("_b") == b).drop("_b"), F.lit(b))
     assert _rows(posts_ops.read_posts_table(spark, table)) == _rows(one_pass)
 
 
+def _status(post_id, created_at, country='"Norland"'):
+    """A status line made up for the test."""
+    return (f'{{"id": {post_id}, "created_at": "{created_at}", "text": "hi", "lang": "en", '
+            f'"place": {{"full_name": "Redfern, NY", "country": {country}}}}}')
+
+
+def test_redelivery_dated_another_day_is_one_post(spark, scratch):
+    lines = spark.createDataFrame(
+        [(1, _status(7, "Mon Mar 02 10:00:00 +0000 2020")), (2, _status(7, "Tue Mar 03 10:00:00 +0000 2020"))],
+        "msg_id long, value string").withColumn("landed_at", F.timestamp_seconds(F.col("msg_id") * 86_400))
+    table = os.path.join(scratch, "posts")
+    flat = normalize.flatten_status_lines(lines, extra=["landed_at"])
+    for b in (2, 1, 2):
+        posts_ops.merge_into(table, flat.where(F.col("msg_id") == b), F.lit(b))
+    row, = posts_ops.read_posts_table(spark, table).collect()
+    assert (row.first_msg_id, row.deliveries, row.event_time.day) == (1, 2, 2)
+
+
+def test_city_is_known_without_a_country(spark):
+    from moodmill.operators.filters import match_cities
+    lines = spark.createDataFrame([(1, _status(7, "Mon Mar 02 10:00:00 +0000 2020", "null"))], "msg_id long, value string")
+    posts = normalize.flatten_status_lines(lines, extra=["place_full_name"])
+    cities = spark.createDataFrame([("redfern",)], "city string")
+    assert [(r.city, r.place_name) for r in match_cities(posts, cities, "place_full_name").collect()] == [("redfern", None)]
+
+
+def test_reports_shuffle_only_their_columns(spark, sf0001):
+    plan = feed_jobs.late_arrival_report(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    above_the_parse = plan[:plan.index("from_json")].rsplit("\n", 1)[0]
+    assert not any(name in above_the_parse for name in ("hashtags", "full_text", "lon", "coordinates"))
+
+
+def test_posts_of_a_subject(spark, sf0001):
+    chosen = session_jobs.subject_filter(spark, sf0001)
+    assert chosen.count() > 0 and chosen.select("subject").distinct().count() == 1
+    every = session_jobs.subject_filter(spark, sf0001, subjects=("All",))
+    assert every.count() == spark.read.parquet(os.path.join(sf0001, "session_posts.parquet")).count()
+
+
 def test_trending_never_exceeds_exact_counts(spark, sf001):
     got = stream_jobs.stream_trending_hashtags(spark, sf001)
     merged = feed_jobs.merged_posts(spark, sf001).where(F.col("event_time").isNotNull())
