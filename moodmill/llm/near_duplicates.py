@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.llm.signature_tree import bitmap, bitmap_bytes, similar_pairs
-from moodmill.llm.staging import connected_components, stage
+from moodmill.llm.staging import ROW, connected_components, stage, stage_numbered
 from moodmill.llm.wordhash import mix, shingle_sets
 
 BANDS = 24
@@ -212,10 +212,14 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      percent: int = 75) -> DataFrame:
-    """``docs`` without the rows whose text is similar to that of a row with a smaller id.
+    """One row of every component of ``docs``, the one with the smallest id.
 
-    One row of every component stays, the one with the smallest id.
+    Null ids come last.  Of rows with equal ids and similar texts one stays;
+    an id never links texts that are not similar.
     """
-    found = similar_components(docs, id_col, text_col, percent)
-    extra = found.where(F.col(id_col) > F.col("component_id")).select(id_col)
-    return docs.join(extra, id_col, "left_anti")
+    rows = stage_numbered(docs, "numbered-texts")
+    found = similar_components(rows, ROW, text_col, percent).select(ROW, "component_id")
+    ids = rows.select(ROW, F.col(id_col).alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", ROW))
+    kept = found.join(ids, ROW).groupBy("component_id").agg(first.alias("first")).select(F.col("first")[ROW].alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)

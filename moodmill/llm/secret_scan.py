@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.llm.staging import stage
+from moodmill.llm.staging import ROW, stage, stage_numbered
 
 #: kind -> (pattern, least length of the value); the value is the last group, or all of the match.
 PATTERNS = {
@@ -100,9 +100,10 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  owner_col: str = "source") -> DataFrame:
     """``docs`` with every found span replaced by ``<secret>``, or ``<example-secret>`` if it is widely copied.
 
-    Overlapping spans are replaced once.  All rows stay; ids must be unique.
+    Overlapping spans are replaced once.  All rows stay; ids may be null or repeated.
     """
-    found = scan_secrets(docs, id_col, text_col, repository_col, owner_col).where(F.size("spans") > 0)
+    rows = stage_numbered(docs, "numbered-texts")
+    found = scan_secrets(rows, ROW, text_col, repository_col, owner_col).where(F.size("spans") > 0)
     text = F.col(text_col)
 
     def part(s: Column) -> Column:
@@ -113,4 +114,4 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rest = F.substring(text, F.array_max(F.transform("spans", lambda s: s["end"])).cast("int") + 1, F.length(text))
     masked = F.when(F.col("spans").isNull(), text).otherwise(
         F.concat(F.array_join(F.transform("spans", part), ""), rest))
-    return docs.join(found, id_col, "left").withColumn(text_col, masked).select(*docs.columns)
+    return rows.join(found, ROW, "left").withColumn(text_col, masked).select(*docs.columns)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from moodmill.session import work_dir
 
+ROW = "row number"
+
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back.
@@ -20,6 +22,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stage_numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df``, stored once, with a number of its own for every row in the column ``ROW``.
+
+    Decisions about rows are joined back by this number, so null and repeated
+    ids do no harm.  The numbers have gaps.
+    """
+    return stage(df.withColumn(ROW, F.monotonically_increasing_id()), name)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of the links ``a, b``; the component is its smallest node.
 
