@@ -19,8 +19,16 @@ from moodmill.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    model = quality_model(docs, read_table(spark, data_dir, "labels"))
+    """Documents that the quality classifier accepts.
+
+    It learns from the labelled rows of the folder's ``documents``, whatever
+    ``docs`` holds.  If nothing tells good from bad there, all documents stay.
+    """
+    known = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").join(known.select("doc_id"), "doc_id", "left_semi")
+    model = quality_model(known, labels)
+    if not model.rules:
+        return docs
     return score_quality(docs, model, score_col="quality score").where(
         F.col("quality score") >= GOOD_FROM).select(*docs.columns)
 
