@@ -12,7 +12,7 @@ from moodmill.llm.decontamination import drop_contaminated
 from moodmill.llm.near_duplicates import keep_one_of_each
 from moodmill.llm.packing import pack
 from moodmill.llm.quality_classifier import score_quality
-from moodmill.llm.queries import GOOD_FROM, quality_model
+from moodmill.llm.queries import GOOD_FROM, quality_model, token_lengths
 from moodmill.llm.secret_scan import mask_secrets
 from moodmill.llm.staging import stage
 from moodmill.sources.tables import read_table
@@ -49,8 +49,8 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def form_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Batches of similar lengths for a byte-level model."""
-    return pack(docs.select("doc_id", F.octet_length("text").alias("n_tokens")), "doc_id", "n_tokens")
+    """Batches of documents with similar token counts."""
+    return pack(token_lengths(spark, docs), "doc_id", "n_tokens")
 
 
 STAGES = [

@@ -45,12 +45,17 @@ def document_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
 
 
-def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token counts of every document; ``tokenizer_dir`` defaults to the variable TOKENIZER_DIR."""
+def token_lengths(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts of ``docs``; ``tokenizer_dir`` defaults to the variable TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    counted = count_tokens(read_table(spark, data_dir, "documents"), model, work_dir(spark, "token-cache") + "/counts")
+    return count_tokens(docs, model, work_dir(spark, "token-cache") + "/counts")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts of every document, and which are over the limit."""
+    counted = token_lengths(spark, read_table(spark, data_dir, "documents"), tokenizer_dir)
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
@@ -85,9 +90,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batches of all documents for a byte-level model, whose tokens are UTF-8 bytes."""
-    docs = read_table(spark, data_dir, "documents")
-    return pack(docs.select("doc_id", F.octet_length("text").alias("n_tokens")), "doc_id", "n_tokens")
+    """Batches of all documents, by their token counts."""
+    return pack(token_lengths(spark, read_table(spark, data_dir, "documents")), "doc_id", "n_tokens")
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:

@@ -1,8 +1,11 @@
 """Stages of the corpus pipeline, on small rows made up for the tests."""
 
+import os
 import random
+from collections import Counter
 
 import corpus_pipeline
+from moodmill.llm.queries import document_batches
 from moodmill.session import work_dir
 
 WORDS = ["bade", "ferin", "gondus", "kile", "lusa", "mon", "pila", "rond", "sile", "tuser"]
@@ -33,3 +36,17 @@ def test_all_documents_stay_if_nothing_can_be_learned(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for labels in ([], [(k, 0) for k in range(4)], [(90, 0), (91, 1)]):
         assert corpus_pipeline.keep_good(spark, docs, folder_of(spark, texts, labels)).count() == 4
+
+
+def test_batches_are_formed_by_token_counts(spark):
+    import sentencepiece
+    pieces = sentencepiece.SentencePieceProcessor(
+        model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = [prose(1, 5), prose(2, 9000), "", None]
+    folder = folder_of(spark, texts, [])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for batches in (document_batches(spark, folder), corpus_pipeline.form_batches(spark, docs, folder)):
+        got = Counter()
+        for row in batches.collect():
+            got[row["doc_id"]] += row["length"]
+        assert got == {k: len(pieces.encode(text or "")) for k, text in enumerate(texts)}
