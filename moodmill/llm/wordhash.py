@@ -73,14 +73,10 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True,
     total = len(data)
     row_start = np.zeros(total + 1, bool)
     row_start[offsets] = True
-    hashes, starts_seen = [], []
-    at = 0
-    while at < total:
+    sums_seen, starts_seen = [], []
+    behind = np.uint64(1)  # the power for the byte after the last word
+    for at in range(0, total, PIECE_BYTES):
         end = min(at + PIECE_BYTES, total)
-        if end < total:  # cut between words; a longer word is hashed in several parts
-            cut = np.flatnonzero(separator[data[at:end]])
-            if len(cut):
-                end = at + int(cut[-1]) + 1
         piece = data[at:end]
         word = ~separator[piece]
         before = np.r_[False, word[:-1]]
@@ -92,13 +88,21 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True,
         with np.errstate(over="ignore"):
             sums = np.zeros(len(piece) + 1, np.uint64)
             np.cumsum(codes[piece] * power[:len(piece)], out=sums[1:])
-            hashes.append(mix((sums[ends] - sums[starts]) * unpower[starts]))
-        starts_seen.append(starts + at)
-        at = end
-    if not hashes:
+            found = (sums[ends] - sums[starts]) * unpower[starts]
+            lengths = ends - starts
+            if at and word[0] and not fresh[0] and not separator[data[at - 1]]:  # the last word goes on
+                sums_seen[-1][-1:] += found[:1] * behind
+                behind = behind * power[lengths[0]]
+                found, starts, lengths = found[1:], starts[1:], lengths[1:]
+        if len(found):
+            behind = power[lengths[-1]]
+            sums_seen.append(found)
+            starts_seen.append(starts + at)
+    if not sums_seen:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     starts = np.concatenate(starts_seen)
-    return np.concatenate(hashes), np.searchsorted(starts, offsets, side="left")
+    with np.errstate(over="ignore"):
+        return mix(np.concatenate(sums_seen)), np.searchsorted(starts, offsets, side="left")
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
