@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,10 @@ PASSAGES_AT_ONCE = 256
 KEPT_MASS = 0.8
 LEAST_COSINE = 0.45
 VERBATIM, PARAPHRASE, ANSWER = 0.9, 0.6, 0.6
+#: Scripts written without spaces between words.
+UNSPACED = "[" + "".join(rf"\p{{{name}}}" for name in (
+    "Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan", "Javanese",
+    "Balinese", "Tai_Le", "New_Tai_Lue", "Tai_Tham", "Tai_Viet")) + "]"
 
 
 @dataclass
@@ -50,6 +55,8 @@ class Items:
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes and row offsets; in scripts without spaces every character is a word."""
+    texts = pc.replace_substring_regex(texts.cast(pa.large_string()), f"({UNSPACED})", r" \1 ")
     return word_hashes(*text_buffer(texts), split_marks=True)
 
 
@@ -240,8 +247,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     """``id_col, item_col, cosine, common_share, first_word, end_word`` for every item that a document holds.
 
     ``common_share`` is the part of the item's words that the document has in
-    order, between the two word places (counted from 0, end exclusive).  Whole
-    texts are searched.  Without ``answer_col``, an item's five rarest words
+    order, between the two word places (counted from 0, end exclusive).  In
+    scripts without spaces every character is a word.  Whole texts are searched.  Without ``answer_col``, an item's five rarest words
     stand for its answer.  Null and blank texts and items match nothing; equal
     items and repeated documents are all reported.  The benchmark is the query
     set: it is read in blocks of about ``ITEMS_AT_ONCE`` items, each of which
