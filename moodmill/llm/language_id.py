@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.llm.sampling import sample_per_class
@@ -27,7 +27,7 @@ NGRAMS = (1, 2, 3)
 BUCKETS = 1 << 13
 WINDOW = 1024
 WINDOWS_AT_ONCE = 256
-#: The regressions are fitted on so many windows at most, drawn from all windows of the sample.
+#: The regressions are fitted on so many windows at most, dealt evenly to the languages.
 FIT_WINDOWS = 6000
 UNDETERMINED = "und"
 
@@ -70,9 +70,6 @@ def fit_language_model(texts: list[str], labels: list[str], landmarks: int = 200
     names = sorted(set(labels))
     target = np.array([names.index(label) for label in labels])[owner]
     rng = np.random.default_rng(seed)
-    if len(owner) > FIT_WINDOWS:
-        drawn = rng.choice(len(owner), FIT_WINDOWS, replace=False)
-        present, target = present[drawn], target[drawn]
     per_language = max(landmarks // len(names), 2)
     chosen = np.concatenate([rng.permutation(np.flatnonzero(target == k))[:per_language] for k in range(len(names))])
     unit = present.astype(np.float32)
@@ -108,17 +105,34 @@ def language_scores(model: LanguageModel, texts: list[str]) -> np.ndarray:
     return totals
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of each text, with its label and their places."""
+    for batch in batches:
+        for text, label in zip(batch.column(0), batch.column(1)):
+            text = text.as_py().lower()
+            places = range(0, len(text), WINDOW)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([text[at:at + WINDOW] for at in places], pa.string()),
+                 pa.array([label.as_py()] * len(places), pa.string()), pa.array(places, pa.int64())],
+                ["text", "label", "place"])
+
+
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                     per_language: int = 300) -> LanguageModel:
     """Fit on up to ``per_language`` texts of every language of ``docs``, drawn by a hash of their ids.
 
-    The sample is gathered on the driver.  Rows without a text, a language or an
+    The texts are cut into windows by Spark tasks.  Only the drawn windows are
+    gathered on the driver: every language gives equally many until it has no
+    more, so long texts of one never push out another.  Rows without a text, a language or an
     id are not learned from.
     """
     usable = docs.where(F.col(text_col).rlike(r"\p{L}"))
     chosen = sample_per_class(usable, lang_col, id_col, per_language)
     sample = usable.select(id_col, F.col(text_col).alias("text")).join(
-        F.broadcast(chosen), id_col).select("text", F.col(lang_col).alias("label")).toPandas()
+        F.broadcast(chosen), id_col).select("text", F.col(lang_col).alias("label"))
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text", "place"), "text"))
+    sample = (sample.mapInArrow(_cut, "text string, label string, place long").withColumn("rank", rank)
+              .orderBy("rank", "label").limit(FIT_WINDOWS).select("text", "label").toPandas())
     if sample.empty:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
     return fit_language_model(sample["text"].tolist(), sample["label"].tolist())
