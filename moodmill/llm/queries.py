@@ -18,6 +18,7 @@ from moodmill.llm.secret_scan import BASE_KINDS, scan_secrets, span_text
 from moodmill.llm.sharding import assign_shards
 from moodmill.llm.token_counts import count_tokens
 from moodmill.llm.warc import normalise_archives, read_records, write_archives
+from moodmill.llm.whitening import fit_whitening, is_whole
 from moodmill.session import work_dir
 from moodmill.sources.tables import read_table
 
@@ -110,3 +111,28 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return similar_components(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the leading principal components of the distinct ones, in standard deviations.
+
+    Entries are first rounded down to 1/256, so that sums over any number of
+    embeddings are exact.  ``deviation`` is the squared distance from the mean,
+    times the square of ``n``; it is null where it does not fit a long.
+    """
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding").where(is_whole(F.col("embedding")))
+    rows = rows.select("vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 256)).alias("x"))
+    fitted = fit_whitening(rows, "x")
+    columns = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
+               "identity_error double")
+    if fitted is None:
+        return spark.createDataFrame([], columns)
+    n, sums = F.lit(fitted.count).cast("long"), F.array(*[F.lit(int(s)).cast("long") for s in fitted.sums])
+    apart = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*[F.lit(float(v / max(fitted.total_variance, 1e-300))) for v in fitted.variances])
+    scored = rows.where(F.size("x") == len(fitted.sums)).select(
+        "vec_id", deviation.alias("deviation"), F.posexplode(fitted.whiten(F.col("x"))).alias("place", "whitened"))
+    return scored.select("vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+                         F.get(explained, F.col("place")).alias("explained"),
+                         F.lit(fitted.identity_error).alias("identity_error"))
