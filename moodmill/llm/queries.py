@@ -11,6 +11,7 @@ from moodmill.llm.decontamination import find_benchmark_passages
 from moodmill.llm.language_id import identify_languages, learn_languages
 from moodmill.llm.near_duplicates import similar_components
 from moodmill.llm.packing import pack
+from moodmill.llm.periodic_runs import find_periodic_runs
 from moodmill.llm.quality_classifier import RuleEnsemble, learn_quality, score_quality
 from moodmill.llm.quality_rules import judge_quality
 from moodmill.llm.sampling import in_fold
@@ -136,3 +137,22 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
                          F.get(explained, F.col("place")).alias("explained"),
                          F.lit(fitted.identity_error).alias("identity_error"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, with digests of all its runs and of its text without repeats.
+
+    Of runs of equal length the first counts, then the one with the smallest period.
+    """
+    found = find_periodic_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                         F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    length = -F.col("longest.shorter")
+    return found.select(
+        "doc_id", "n_runs", F.col("longest.start").alias("start"), length.alias("length"),
+        F.col("longest.period").alias("period"), F.floor(length * 1000 / F.col("longest.period")).alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256")
