@@ -12,6 +12,9 @@ from moodmill.llm.language_id import identify_languages, learn_languages
 from moodmill.llm.near_duplicates import similar_components
 from moodmill.llm.packing import pack
 from moodmill.llm.periodic_runs import find_periodic_runs
+from moodmill.llm.personal_data import BASE_KINDS as PERSONAL_KINDS
+from moodmill.llm.personal_data import find_personal_data, learn_personal_words
+from moodmill.llm.personal_examples import personal_examples
 from moodmill.llm.quality_classifier import RuleEnsemble, learn_quality, score_quality
 from moodmill.llm.quality_rules import judge_quality
 from moodmill.llm.sampling import in_fold
@@ -156,3 +159,16 @@ def run_report(docs: DataFrame) -> DataFrame:
         "doc_id", "n_runs", F.col("longest.start").alias("start"), length.alias("length"),
         F.col("longest.period").alias("period"), F.floor(length * 1000 / F.col("longest.period")).alias("exponent_milli"),
         "runs_sha256", "collapsed_sha256")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: numbers by pattern and all places."""
+    tagger = learn_personal_words(personal_examples(spark))
+    found = find_personal_data(read_table(spark, data_dir, "documents"), tagger)
+
+    def number(kind: str):
+        return F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["base"])
+    return found.select("doc_id", *map(number, PERSONAL_KINDS), F.sha2(span_text(base), 256).alias("base_sha256"),
+                        span_text(F.col("spans")).alias("spans"))
