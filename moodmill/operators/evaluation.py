@@ -147,3 +147,48 @@ def class_metrics(matrix: DataFrame, true_col: str = "true_class", pred_col: str
                         precision.alias("precision"), recall.alias("recall"))
     f1 = F.try_divide(F.lit(2.0) * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
     return out.withColumn("f1", f1)
+
+
+def threshold_pairs(df: DataFrame, true_col: str, score: str) -> DataFrame:
+    """One-against-rest F1 of classes 0, 1 and 2 for every pair of thresholds ``neg_pct < pos_pct`` from 1 to 99.
+
+    A score of at most ``neg_pct`` percent predicts 0, one of at least
+    ``pos_pct`` percent predicts 2, anything between 1.  ``is_best`` marks the
+    highest mean F1, ties to the smaller thresholds.
+
+    The rows are read once: each falls between two whole percentages, and
+    running sums over these hundred steps give the counts under any threshold.
+    """
+    p, near = F.col(score), F.ceil(F.col(score) * 100)
+    # The least threshold that makes the row negative and the greatest that makes it positive, as compared in floating point.
+    low = F.when(p <= (near - 1) / 100, near - 1).when(p <= near / 100, near).otherwise(near + 1)
+    high = F.when(p >= near / 100, near).when(p >= (near - 1) / 100, near - 1).otherwise(near - 2)
+    counts = (df.groupBy(F.greatest(low, F.lit(1)).cast("int").alias("low"), F.least(high, F.lit(99)).cast("int").alias("high"))
+              .agg(*[F.count_if(F.col(true_col) == c).alias(f"n{c}") for c in range(3)]))
+    steps = df.sparkSession.range(1, 100).select(F.col("id").cast("int").alias("pct"))
+    classes = [f"n{c}" for c in range(3)]
+
+    def running(side: str, order, prefix: str) -> DataFrame:
+        """Rows of each class on the threshold's side; at most 99 rows reach the window."""
+        at = counts.groupBy(F.col(side).alias("pct")).agg(*[F.sum(c).alias(c) for c in classes])
+        upto = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return steps.join(at, "pct", "left").select(
+            F.col("pct").alias(f"{prefix}_pct"),
+            *[F.sum(F.coalesce(c, F.lit(0))).over(upto).alias(f"{prefix}_{c}") for c in classes])
+
+    negative, positive = running("low", F.asc("pct"), "neg"), running("high", F.desc("pct"), "pos")
+    total = counts.agg(F.struct(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in classes])).scalar()
+    pairs = (negative.withColumn("pos_pct", F.explode(F.when(F.col("neg_pct") < 99, F.sequence(F.col("neg_pct") + 1, F.lit(99)))))
+             .join(positive, "pos_pct").withColumn("total", total))
+
+    def f1(c: int, hit: F.Column, predicted: F.Column) -> F.Column:
+        return F.coalesce(F.try_divide(2.0 * hit, predicted + F.col(f"total.n{c}")), F.lit(0.0))
+
+    below, above = ([F.col(f"{side}_{c}") for c in classes] for side in ("neg", "pos"))
+    between = [F.col(f"total.{c}") - b - a for c, b, a in zip(classes, below, above)]
+    scored = pairs.select("neg_pct", "pos_pct", f1(0, below[0], sum(below)).alias("f1_negative"),
+                          f1(1, between[1], sum(between)).alias("f1_neutral"), f1(2, above[2], sum(above)).alias("f1_positive"))
+    scored = scored.withColumn("mean_f1", (F.col("f1_negative") + F.col("f1_neutral") + F.col("f1_positive")) / 3)
+    # 4,851 rows.
+    rank = F.row_number().over(Window.orderBy(F.desc("mean_f1"), "neg_pct", "pos_pct"))
+    return scored.withColumn("is_best", rank == 1)

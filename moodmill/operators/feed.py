@@ -6,6 +6,7 @@ top-k ranks the already aggregated (hour, tag) counts, never raw rows.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,3 +127,72 @@ def with_percentages(df: DataFrame) -> DataFrame:
     for name in ("negative", "neutral", "positive"):
         df = df.withColumn(f"pct_{name}", F.col(name) * F.lit(100.0) / F.col("posts"))
     return df
+
+
+def sentiment_surges(tagged: DataFrame, base_hours: int = 24, alert_score: float = 3.09) -> DataFrame:
+    """Hashtags whose posts turn negative, from scored posts' ``hashtag, event_time, label``.
+
+    One row per hashtag and UTC hour.  ``score`` compares the hour's share of
+    negative posts with that of the ``base_hours`` hours before it, as the
+    two-proportion z statistic; it is NULL without posts before or if all or
+    none of the posts are negative.  The range window runs over one row per
+    hashtag and hour, however many posts a hashtag has.
+    """
+    hourly = (tagged.groupBy("hashtag", F.date_trunc("hour", "event_time").alias("hour"))
+              .agg(F.count("*").alias("posts"), F.count_if(F.col("label") == 0).alias("negative")))
+    before = Window.partitionBy("hashtag").orderBy(F.unix_seconds("hour")).rangeBetween(-base_hours * 3600, -3600)
+    none = F.lit(0).cast("bigint")
+    hourly = (hourly.withColumn("base_posts", F.coalesce(F.sum("posts").over(before), none))
+              .withColumn("base_negative", F.coalesce(F.sum("negative").over(before), none)))
+    n, m = F.col("posts"), F.col("base_posts")
+    both = F.col("negative") + F.col("base_negative")
+    share = both / (n + m)
+    spread = F.sqrt(share * (1 - share) * (1 / n + F.try_divide(F.lit(1.0), m)))
+    apart = F.col("negative") / n - F.try_divide(F.col("base_negative").cast("double"), m)
+    score = F.when((m > 0) & (both > 0) & (both < n + m), apart / spread)
+    return hourly.withColumn("score", score).withColumn(
+        "alert", F.coalesce(F.col("score") >= F.lit(alert_score), F.lit(False)))
+
+
+#: Periods of the given length are searched in groups of so many.
+PERIODS_AT_ONCE = 10_000
+
+
+def feed_outages(lines: DataFrame, seconds: int = 1000, time_col: str = "landed_at") -> DataFrame:
+    """``started_at, ended_at, seconds``: neighbouring landing times more than ``seconds`` apart.
+
+    Time is cut into periods of ``seconds``.  An outage never fits into one,
+    so the first and the last line of each period tell everything: one
+    aggregate, with no order over the lines themselves.  Neighbouring periods
+    are compared in groups, and then the edges of the groups.
+    """
+    at = F.unix_micros(time_col)
+    period = F.expr(f"floor(unix_micros({time_col}) / {seconds * 1_000_000}L)").alias("period")
+    periods = (lines.where(F.col(time_col).isNotNull()).groupBy(period)
+               .agg(F.min(at).alias("first"), F.max(at).alias("last")))
+    grouped = periods.withColumn("part", F.floor(F.col("period") / PERIODS_AT_ONCE))
+    inside = grouped.select("last", F.lead("first").over(Window.partitionBy("part").orderBy("period")).alias("next"))
+    edges = grouped.groupBy("part").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    # One row for each group of periods with lines.
+    between = edges.select("last", F.lead("first").over(Window.orderBy("part")).alias("next"))
+    gap = F.col("next") - F.col("last")
+    return inside.unionByName(between).where(gap > seconds * 1_000_000).select(
+        F.timestamp_micros("last").alias("started_at"), F.timestamp_micros("next").alias("ended_at"),
+        (gap / 1_000_000.0).cast("double").alias("seconds"))
+
+
+def vocabulary_drift(posts: DataFrame, words_col: str, vocabulary: list[str]) -> DataFrame:
+    """How many of the posts' words are in the vocabulary, per UTC day and declared language.
+
+    Each post is judged inside its own row: what is left after taking the
+    vocabulary out of its words is unknown.
+    """
+    words = _dated(posts).select(F.to_date("event_time").alias("day"), "lang",
+                                 F.coalesce(words_col, F.array().cast("array<string>")).alias("_words"))
+    remover = StopWordsRemover(inputCol="_words", outputCol="_unknown", stopWords=vocabulary, caseSensitive=True)
+    known = F.size("_words") - F.size("_unknown")
+    totals = remover.transform(words).groupBy("day", "lang").agg(
+        F.count("*").alias("posts"), F.sum(F.size("_words")).alias("words"), F.sum(known).alias("known_words"),
+        F.count_if(known == 0).alias("unknown_posts"))
+    share = F.try_divide(F.col("known_words").cast("double"), F.col("words"))
+    return totals.select("day", "lang", "posts", "words", "known_words", share.alias("known_share"), "unknown_posts")

@@ -55,30 +55,39 @@ def match_cities(posts: DataFrame, cities: DataFrame, place_col: str = "place_na
     return keyed.join(names, "_city_key").drop("_city_key")
 
 
+def chosen_value(column: str, choices: list[str]) -> F.Column:
+    """True where the column's exact value is chosen; ``All`` is true for every row, NULLs too."""
+    if ALL in choices:
+        return F.lit(True)
+    return F.coalesce(F.col(column).isin(list(choices)), F.lit(False)) if choices else F.lit(False)
+
+
+def has_keyword(keyword: str, text_col: str = "text") -> F.Column:
+    """True where the text contains the keyword, ignoring case; an empty keyword is true for every row."""
+    if not keyword:
+        return F.lit(True)
+    return F.coalesce(F.contains(F.lower(F.col(text_col)), F.lower(F.lit(keyword))), F.lit(False))
+
+
+def is_in_city(city: str, place_col: str = "place_name") -> F.Column:
+    """True where the place lies in the city, ignoring case."""
+    return F.coalesce(F.lower(post_city(place_col)) == F.lower(trim_space(F.lit(city))), F.lit(False))
+
+
 def filter_geotags(posts: DataFrame, places: list[str]) -> DataFrame:
     """Multi-select on the exact place name; ``All`` turns the filter off."""
-    if ALL in places:
-        return posts
-    if not places:
-        return posts.where(F.lit(False))
-    return posts.where(F.col("place_name").isin(list(places)))
+    return posts.where(chosen_value("place_name", places))
 
 
 def filter_subjects(posts: DataFrame, subjects: list[str], subject_col: str = "subject") -> DataFrame:
     """Multi-select on the subject; ``All`` turns the filter off."""
-    if ALL in subjects:
-        return posts
-    if not subjects:
-        return posts.where(F.lit(False))
-    return posts.where(F.col(subject_col).isin(list(subjects)))
+    return posts.where(chosen_value(subject_col, subjects))
 
 
 def filter_keyword(posts: DataFrame, keyword: str, text_col: str = "text") -> DataFrame:
     """Posts whose text contains the keyword as a literal substring, ignoring
     case; an empty keyword turns the filter off."""
-    if not keyword:
-        return posts
-    return posts.where(F.contains(F.lower(F.col(text_col)), F.lower(F.lit(keyword))))
+    return posts.where(has_keyword(keyword, text_col))
 
 
 def attenuate(posts: DataFrame, x: int = 0, id_col: str = "post_id",

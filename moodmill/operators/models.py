@@ -33,10 +33,16 @@ from moodmill.operators.stages import RankedVocabulary, Stemmer, TweetTokenizer,
 LABEL = "target"
 
 
-def tfidf_block(prefix: str, input_col: str, vocab_size: int, min_df: int = 3) -> list:
+def tfidf_block(prefix: str, input_col: str, vocab_size: int, min_df: int = 3,
+                vocabulary: list[str] | None = None) -> list:
     """Counts over a fitted vocabulary, L1 normalisation, then IDF:
-    outputs ``<prefix>_counts``, ``<prefix>_tf_normalized``, ``<prefix>_features``."""
-    return [RankedVocabulary(inputCol=input_col, outputCol=f"{prefix}_counts", vocabSize=vocab_size, minDF=min_df),
+    outputs ``<prefix>_counts``, ``<prefix>_tf_normalized``, ``<prefix>_features``.
+
+    ``vocabulary`` is used as it is instead of fitting one."""
+    counts = (RankedVocabulary(inputCol=input_col, outputCol=f"{prefix}_counts", vocabSize=vocab_size, minDF=min_df)
+              if vocabulary is None else
+              CountVectorizerModel.from_vocabulary(vocabulary, inputCol=input_col, outputCol=f"{prefix}_counts"))
+    return [counts,
             Normalizer(p=1.0, inputCol=f"{prefix}_counts", outputCol=f"{prefix}_tf_normalized"),
             IDF(inputCol=f"{prefix}_tf_normalized", outputCol=f"{prefix}_features")]
 

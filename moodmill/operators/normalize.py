@@ -49,8 +49,8 @@ FLAT_POST_SCHEMA = T.StructType([
     T.StructField("text", T.StringType()),
     T.StructField("hashtags", T.ArrayType(T.StringType())),
     T.StructField("place_name", T.StringType()),
-    T.StructField("lon", T.DoubleType()),
-    T.StructField("lat", T.DoubleType()),
+    T.StructField("lon", T.FloatType()),
+    T.StructField("lat", T.FloatType()),
 ])
 
 POST_COLUMNS = ["msg_id", "post_id", "created_at", "event_time", "text", "hashtags",
@@ -184,10 +184,11 @@ def encode_post(posts: DataFrame) -> DataFrame:
     return posts.select(F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
 
 
-def decode_post(lines: DataFrame, col: str = "value") -> DataFrame:
-    """Parse flat JSON lines back into the six flat-post columns; a malformed
-    line gives all NULLs."""
-    return lines.select(F.from_json(F.col(col), FLAT_POST_SCHEMA).alias("_p")).select("_p.*")
+def decode_post(lines: DataFrame, col: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """Parse flat JSON lines back into the six flat-post columns, after the
+    columns to ``keep``; a malformed line gives all NULLs."""
+    keep = keep or []
+    return lines.select(*keep, F.from_json(F.col(col), FLAT_POST_SCHEMA).alias("_p")).select(*keep, "_p.*")
 
 
 def filter_language(posts: DataFrame, lang: str = "en") -> DataFrame:

@@ -177,3 +177,38 @@ def classification_samples(session_posts: DataFrame, n: int = 10, seed: int = 7)
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in SESSION_POST_COLUMNS])
     chosen = posts.withColumn("_k", key).orderBy("_k", *SESSION_POST_COLUMNS).limit(n)
     return chosen.select(glyph(F.col("label")).alias("glyph"), "text")
+
+
+def dashboard_panels(session_posts: DataFrame, chosen: F.Column) -> DataFrame:
+    """All panels of the dashboard in one pass: ``session_id, panel, item``, class counts and coordinates.
+
+    ``activity`` has an item per minute and ``map`` one per place, over all
+    stored posts.  ``river`` has an item per minute and ``total`` one per
+    session, over the posts for which ``chosen`` is true; ``total`` is there
+    for every session, with zeros if nothing is chosen.
+
+    Grouping sets count each post by minute, by place and by session in the
+    same aggregate, all posts and the chosen ones side by side.
+    """
+    posts = with_event_time(stored_posts(session_posts)).select(
+        "session_id", F.date_format("event_time", "yyyy-MM-dd HH:mm").alias("minute"), "place_name",
+        F.col("lon").cast("double").alias("lon"), F.col("lat").cast("double").alias("lat"), "label", chosen.alias("chosen"))
+    names = ["posts", "negative", "neutral", "positive"]
+    some = [F.count_if("chosen")] + [F.count_if(F.col("chosen") & (F.col("label") == k)) for k in range(3)]
+    level = F.grouping_id().alias("level")
+    counts = posts.groupingSets([["session_id", "minute"], ["session_id", "place_name"], ["session_id"]],
+                                "session_id", "minute", "place_name").agg(
+        level, F.struct(*label_counts("label")).alias("every"),
+        F.struct(*[c.alias(n) for c, n in zip(some, names)]).alias("some"), F.avg("lon").alias("lon"), F.avg("lat").alias("lat"))
+
+    def panel(name: str, item: F.Column, counted: str, place: bool = False) -> F.Column:
+        middle = [F.when(F.lit(place), F.col(c)).alias(c) for c in ("lon", "lat")]
+        return F.struct(F.lit(name).alias("panel"), item.alias("item"), *[F.col(f"{counted}.{n}").alias(n) for n in names], *middle)
+
+    # A grouped-out column sets its bit: minute is the second lowest, place_name the lowest.
+    by_minute = F.array(panel("activity", F.col("minute"), "every"), panel("river", F.col("minute"), "some"))
+    rows = (F.when(F.col("level") == 1, by_minute)
+            .when(F.col("level") == 2, F.array(panel("map", F.col("place_name"), "every", place=True)))
+            .otherwise(F.array(panel("total", F.lit("All"), "some"))))
+    out = counts.select("session_id", F.explode(rows).alias("row")).select("session_id", "row.*")
+    return out.where(F.col("item").isNotNull() & ((F.col("posts") > 0) | (F.col("panel") == "total")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodmill.operators import feed, normalize, posts as posts_ops
 from moodmill.operators.filters import attenuate
 from moodmill.session import work_dir
+from moodmill.sources.status import read_post_lines, write_post_lines
 from moodmill.sources.tables import read_table, spread
 
 
@@ -87,6 +88,18 @@ def trending_hashtags_hourly(spark: SparkSession, data_dir: str, k: int = 10) ->
     return feed.trending_hashtags_hourly(merged_posts(spark, data_dir, ["event_time", "hashtags"]), k)
 
 
+def feed_outages(spark: SparkSession, data_dir: str, seconds: int = 1000) -> DataFrame:
+    """Periods of more than ``seconds`` in which no line of any kind landed."""
+    return feed.feed_outages(read_table(spark, data_dir, "status_lines"), seconds)
+
+
+def relay_flat_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every flat post as one JSON line, then read the lines back with the post schema."""
+    path = work_dir(spark, "relayed_posts") + "/lines"
+    write_post_lines(flat_posts(spark, data_dir), path)
+    return read_post_lines(spark, path)
+
+
 # Reference SQL (DuckDB dialect) stating what the feed jobs return, over the
 # tables registered as views under their own names.  Tests compare each job
 # with its statement.
@@ -216,3 +229,10 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY hour ORDER BY posts DESC, h
 SELECT r.hour, rank, hashtag, posts, posts / hour_posts AS share
 FROM r JOIN totals USING (hour) WHERE rank <= 10
 """
+
+FEED_OUTAGES_SQL = r"""
+WITH t AS (SELECT DISTINCT landed_at FROM status_lines),
+n AS (SELECT landed_at AS started_at, lead(landed_at) OVER (ORDER BY landed_at) AS ended_at FROM t)
+SELECT started_at, ended_at, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS seconds
+FROM n WHERE epoch_us(ended_at) - epoch_us(started_at) > 1000000000
+"""

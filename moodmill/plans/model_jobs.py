@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from moodmill.functions.labels import label_three_class, sentiment_label, sentiment_label_inclusive
 from moodmill.functions.text import words
 from moodmill.operators import evaluation, features, models, naive_bayes, sampling
-from moodmill.operators.stages import positive_probability
+from moodmill.operators.stages import ThresholdLabeler, positive_probability
 from moodmill.plans import corpus_jobs, feed_jobs
 from moodmill.session import work_dir
 from moodmill.sources.corpus import register_view
 from moodmill.sources.models import load_model, save_model
 
+#: The tuning grid of the logistic-regression recipes.
+REGULARISATIONS = (0.1, 0.01, 0.001)
+ELASTIC_NETS = (0.0, 0.5, 1.0)
+
 TRAINING_SQL = """
 SELECT id, text, CAST(CASE WHEN label = 4 THEN 1 ELSE 0 END AS INT) AS target
 FROM tweets WHERE label IN (0, 4)
@@ -73,8 +77,16 @@ def train_ngram_lr(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 
 
 def train_bigram_lr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The n-gram recipe on pairs of stems, which recur far more often than triples."""
-    return train_ngram_lr(spark, data_dir, n=2)
+    """The n-gram recipe on pairs of stems.
+
+    Regularisation and elastic-net mix are tuned inside the training side; the
+    best point is fitted again on all of it."""
+    train, _ = _split(spark, data_dir)
+    _, best = _validate_lr(models.ngram_lr(n=2), train, "ngram_features", REGULARISATIONS, ELASTIC_NETS)
+    reg, mix = best[:2] if best else (REGULARISATIONS[0], ELASTIC_NETS[0])
+    report, _, _ = _train_and_report(spark, data_dir, models.ngram_lr(n=2, reg=reg, elastic_net=mix), "bigram_lr")
+    return report.select("recipe", "train_rows", "test_rows", F.lit(reg).alias("reg_param"),
+                         F.lit(mix).alias("elastic_net"), "auc")
 
 
 def train_combined_lr(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -138,23 +150,29 @@ def _grid_auc(fit_and_score, points, parallelism: int = 3):
         return list(pool.map(fit_and_score, points))
 
 
-def tune_lr(spark: SparkSession, data_dir: str, regs=(0.1, 0.01, 0.001), mixes=(0.0, 0.5, 1.0)) -> DataFrame:
-    """Validation AUC of the production recipe over regularisation x elastic-net
-    mix; the best point is refitted on all rows and saved."""
-    rows = training_rows(spark, data_dir)
+def _best(results: list[tuple], preference) -> tuple | None:
+    """The result with the highest AUC (its last value), ties by ``preference``; None if none has an AUC."""
+    known = [r for r in results if r[-1] is not None]
+    return max(known, key=lambda r: (r[-1], *preference(r))) if known else None
+
+
+def _validate_lr(recipe: models.Recipe, rows: DataFrame, features_col: str, regs, mixes) -> tuple[list[tuple], tuple | None]:
+    """Validation AUC of a recipe's logistic regression over regularisation x
+    elastic-net mix, and the best point.
+
+    All points share one repeatable split of ``rows`` and one fit of the features."""
     train, valid = sampling.sample_train_test(rows, "id", 5, sampling.VALIDATION_SALT)
-    recipe = models.unigram_lr()
     prepared = models.prepare(recipe, train).withColumn("target", F.col("target").cast("double"))
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     feat_model = Pipeline(stages=list(recipe.features)).fit(prepared)
-    featured = feat_model.transform(prepared).select("unigram_features", "target").persist(StorageLevel.MEMORY_AND_DISK)
+    featured = feat_model.transform(prepared).select(features_col, "target").persist(StorageLevel.MEMORY_AND_DISK)
     valid_feat = (feat_model.transform(models.prepare(recipe, valid))
-                  .select("unigram_features", (F.col("target") == 1).alias("_pos"))
+                  .select(features_col, (F.col("target") == 1).alias("_pos"))
                   .persist(StorageLevel.MEMORY_AND_DISK))
 
     def fit_and_score(point):
         reg, mix = point
-        lr = LogisticRegression(featuresCol="unigram_features", labelCol="target", regParam=reg,
+        lr = LogisticRegression(featuresCol=features_col, labelCol="target", regParam=reg,
                                 elasticNetParam=mix, maxIter=150).fit(featured)
         scored = lr.transform(valid_feat).withColumn("p", positive_probability("probability"))
         return (reg, mix, evaluation.auc_value(scored, "p", "_pos"))
@@ -164,8 +182,14 @@ def tune_lr(spark: SparkSession, data_dir: str, regs=(0.1, 0.01, 0.001), mixes=(
     finally:
         for df in (prepared, featured, valid_feat):
             df.unpersist()
-    scored_points = [r for r in results if r[2] is not None]
-    best = max(scored_points, key=lambda r: (r[2], r[0], -r[1])) if scored_points else None
+    return results, _best(results, lambda r: (r[0], -r[1]))
+
+
+def tune_lr(spark: SparkSession, data_dir: str, regs=REGULARISATIONS, mixes=ELASTIC_NETS) -> DataFrame:
+    """Validation AUC of the production recipe over regularisation x elastic-net
+    mix; the best point is refitted on all rows and saved."""
+    rows = training_rows(spark, data_dir)
+    results, best = _validate_lr(models.unigram_lr(), rows, "unigram_features", regs, mixes)
     if best is not None:
         final = models.fit_recipe(models.unigram_lr(reg=best[0], elastic_net=best[1]), rows)
         save_model(final, work_dir(spark, "models/tuned_unigram_lr"))
@@ -173,6 +197,56 @@ def tune_lr(spark: SparkSession, data_dir: str, regs=(0.1, 0.01, 0.001), mixes=(
     return spark.createDataFrame(table, "reg_param double, elastic_net double, auc double, is_best boolean")
 
 
+def tune_vocabulary_size(spark: SparkSession, data_dir: str, sizes=(100, 1000, 10_000, 20_000)) -> DataFrame:
+    """Validation AUC of the production recipe per vocabulary size; the best
+    size is refitted on all rows and saved.
+
+    A smaller vocabulary is the beginning of a larger one, so one fit of the
+    largest serves all sizes, and sizes that hold the same terms share a model."""
+    rows = training_rows(spark, data_dir)
+    train, valid = sampling.sample_train_test(rows, "id", 5, sampling.VALIDATION_SALT)
+    recipe = models.unigram_lr()
+    prepared, valid = [models.prepare(recipe, side).select("stems", F.col("target").cast("double").alias("target"))
+                       .persist(StorageLevel.MEMORY_AND_DISK) for side in (train, valid)]
+    vocabulary = features.vocabulary_terms(features.fit_vocabulary(prepared, "stems", max(sizes)))
+
+    def fit_and_score(terms):
+        if not terms:
+            return (terms, None)
+        stages = models.tfidf_block("unigram", "stems", terms, vocabulary=vocabulary[:terms]) + recipe.classifier(terms)
+        scored = models.score(Pipeline(stages=stages).fit(prepared), valid)
+        return (terms, evaluation.auc_value(scored.withColumn("_pos", F.col("target") == 1), "p_positive", "_pos"))
+
+    try:
+        aucs = dict(_grid_auc(fit_and_score, sorted({min(size, len(vocabulary)) for size in sizes})))
+    finally:
+        prepared.unpersist()
+        valid.unpersist()
+    results = [(int(size), min(size, len(vocabulary)), aucs[min(size, len(vocabulary))]) for size in sizes]
+    best = _best(results, lambda r: (-r[0],))
+    if best is not None:
+        final = models.fit_recipe(models.unigram_lr(vocab_size=best[0]), rows)
+        save_model(final, work_dir(spark, "models/tuned_vocabulary"))
+    return spark.createDataFrame([(*r, r == best) for r in results],
+                                 "vocab_size int, terms int, auc double, is_best boolean")
+
+
+def tune_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F1 of the three classes under every pair of whole-percentage thresholds
+    on the production model's probability; the best pair is saved as a labelling stage."""
+    path, _ = production_model(spark, data_dir)
+    test = corpus_jobs.corpus(spark, data_dir, "test_corpus").where(F.col("label").isin(0, 2, 4))
+    scored = models.score(load_model(path), test).select(label_three_class("label").alias("true_class"), "p_positive")
+    table = work_dir(spark, "thresholds") + "/pairs"
+    evaluation.threshold_pairs(scored, "true_class", "p_positive").write.parquet(table)
+    pairs = spark.read.parquet(table)
+    best = pairs.where("is_best").first()
+    labeler = ThresholdLabeler(inputCol="p_positive", outputCol="label", negThreshold=best["neg_pct"] / 100,
+                               posThreshold=best["pos_pct"] / 100, rule="inclusive")
+    labeler.write().save(work_dir(spark, "models/thresholds") + "/labeler")
+    return pairs
+
+
 def tune_naive_bayes(spark: SparkSession, data_dir: str, grid=(0.0, 0.5, 1.0, 10.0, 100.0)) -> DataFrame:
     """Validation AUC of the naive Bayes reference model per smoothing value;
     the best model is saved."""
@@ -228,8 +302,7 @@ def tune_pca(spark: SparkSession, data_dir: str, ks=(200, 250, 300), unigram_voc
     finally:
         for df in (prepared, featured, valid_feat):
             df.unpersist()
-    scored_points = [r for r in results if r[1] is not None]
-    best = max(scored_points, key=lambda r: (r[1], -r[0])) if scored_points else None
+    best = _best(results, lambda r: (-r[0],))
     table = [(int(k), a, best is not None and k == best[0]) for k, a in results]
     return spark.createDataFrame(table, "k int, auc double, is_best boolean")
 

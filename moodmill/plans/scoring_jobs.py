@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.labels import sentiment_label
-from moodmill.operators import filters
+from moodmill.functions.text import words
+from moodmill.operators import features, feed, filters
 from moodmill.operators.feed import label_counts, lower_tags, with_percentages
 from moodmill.plans import corpus_jobs, feed_jobs, session_jobs
 
@@ -31,6 +32,20 @@ def hashtag_sentiment_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.groupBy("hashtag").agg(*label_counts("label"))
 
 
+def sentiment_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a hashtag's posts are more negative than on the day before."""
+    tagged = scored_feed(spark, data_dir, ["hashtags"]).select(
+        F.explode(lower_tags("hashtags")).alias("hashtag"), "event_time", "label")
+    return feed.sentiment_surges(tagged)
+
+
+def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the incoming posts' words that the models' vocabulary has, per day and language."""
+    posts = feed_jobs.merged_posts(spark, data_dir, ["event_time", "text", "lang"]).withColumn("words", words("text"))
+    terms = features.vocabulary_terms(corpus_jobs.fit_vocabulary(spark, data_dir))
+    return feed.vocabulary_drift(posts, "words", terms)
+
+
 def city_sentiment_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily class counts of scored feed posts per monitored city."""
     posts = scored_feed(spark, data_dir, ["place_full_name"])
@@ -109,3 +124,33 @@ t AS (SELECT author_id, CAST(row_number() OVER (ORDER BY n DESC, author_id) AS I
 SELECT t.rank, s.author_id, CAST(s.event_time AS DATE) AS day, """ + _CLASS_MIX + r"""
 FROM s JOIN t USING (author_id) GROUP BY 1, 2, 3
 """
+
+SENTIMENT_SURGES_SQL = r"""
+WITH t AS (SELECT unnest(list_distinct(list_transform(hashtags, lambda h: lower(h)))) AS hashtag,
+                  date_trunc('hour', event_time) AS hour, label
+           FROM (""" + SCORED_FEED_SQL + r""")),
+h AS (SELECT hashtag, hour, count(*) AS posts, count(*) FILTER (WHERE label = 0) AS negative
+      FROM t WHERE hashtag IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT h.hashtag, h.hour, h.posts, h.negative, coalesce(sum(o.posts), 0)::BIGINT AS base_posts,
+             coalesce(sum(o.negative), 0)::BIGINT AS base_negative
+      FROM h LEFT JOIN h o ON o.hashtag = h.hashtag AND o.hour < h.hour AND o.hour >= h.hour - INTERVAL 24 HOUR
+      GROUP BY ALL),
+q AS (SELECT *, (negative + base_negative) / (posts + base_posts) AS q FROM b),
+z AS (SELECT *, CASE WHEN base_posts > 0 AND q > 0 AND q < 1
+                     THEN (negative / posts - base_negative / base_posts)
+                          / sqrt(q * (1 - q) * (1 / posts + 1 / base_posts)) END AS score FROM q)
+SELECT hashtag, hour, posts, negative, base_posts, base_negative, score, coalesce(score >= 3.09, false) AS alert FROM z
+"""
+
+VOCABULARY_DRIFT_SQL = r"""
+WITH v AS (""" + corpus_jobs.FIT_VOCABULARY_SQL + r"""),
+p AS (SELECT post_id, CAST(event_time AS DATE) AS day, lang,
+             coalesce(list_transform(regexp_extract_all(text, '[\p{L}\p{N}]+'), lambda w: lower(w)), []) AS words
+      FROM (""" + feed_jobs.MERGED_POSTS_SQL + r""") WHERE event_time IS NOT NULL),
+w AS (SELECT post_id, unnest(words) AS term FROM p),
+k AS (SELECT post_id, count(*) AS known FROM w SEMI JOIN v ON v.term = w.term GROUP BY 1)
+SELECT day, lang, count(*) AS posts, sum(len(words))::BIGINT AS words, coalesce(sum(known), 0)::BIGINT AS known_words,
+       CASE WHEN sum(len(words)) > 0 THEN coalesce(sum(known), 0) / sum(len(words)) END AS known_share,
+       count(*) FILTER (WHERE known IS NULL) AS unknown_posts
+FROM p LEFT JOIN k USING (post_id) GROUP BY 1, 2
+"""

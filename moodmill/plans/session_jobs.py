@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from moodmill.operators import filters, reports
 from moodmill.operators.feed import label_counts, with_percentages
+from moodmill.session import work_dir
+from moodmill.sources.corpus import register_view
 from moodmill.sources.sessions import read_cities_table, read_session as read_session_rows
 from moodmill.sources.tables import read_table
 
@@ -122,6 +124,18 @@ def read_session(spark: SparkSession, data_dir: str, session_id: str | None = No
     return read_session_rows(posts, session_id)
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str,
+                      places: tuple[str, ...] = ("Brightwater, MN, United States", "Redfern, NY, United States"),
+                      keyword: str = "day") -> DataFrame:
+    """Recompile all panels of the dashboard under the geo-tag and keyword choices.
+
+    They are written as one table, which SQL reads as ``dashboard_panels``."""
+    chosen = filters.chosen_value("place_name", list(places)) & filters.has_keyword(keyword)
+    table = work_dir(spark, "dashboard") + "/panels"
+    reports.dashboard_panels(_posts(spark, data_dir), chosen).write.parquet(table)
+    return register_view(spark.read.parquet(table), "dashboard_panels")
+
+
 # Reference SQL (DuckDB dialect) stating what the session jobs return.
 
 STORED_POSTS_SQL = r"""
@@ -270,6 +284,24 @@ SELECT *, """ + _PCT + r""" FROM (
   WHERE event_time IS NOT NULL AND contains(lower(text), 'delay') GROUP BY 1)
 """
 
+DASHBOARD_REFRESH_SQL = r"""
+WITH p AS (SELECT *, strftime(event_time, '%Y-%m-%d %H:%M') AS minute FROM (""" + STORED_POSTS_SQL + r""")),
+c AS (SELECT * FROM p WHERE place_name IN ('Brightwater, MN, United States', 'Redfern, NY, United States')
+      AND contains(lower(text), 'day')),
+s AS (SELECT DISTINCT session_id FROM session_posts)
+SELECT session_id, 'activity' AS panel, minute AS item, """ + _CLASS_MIX + r""", NULL::DOUBLE AS lon, NULL::DOUBLE AS lat
+FROM p WHERE minute IS NOT NULL GROUP BY 1, 3
+UNION ALL
+SELECT session_id, 'map', place_name, """ + _CLASS_MIX + r""", avg(lon::DOUBLE), avg(lat::DOUBLE)
+FROM p WHERE place_name IS NOT NULL GROUP BY 1, 3
+UNION ALL
+SELECT session_id, 'river', minute, """ + _CLASS_MIX + r""", NULL, NULL FROM c WHERE minute IS NOT NULL GROUP BY 1, 3
+UNION ALL
+SELECT s.session_id, 'total', 'All', count(c.session_id), count(*) FILTER (WHERE label = 0),
+       count(*) FILTER (WHERE label = 1), count(*) FILTER (WHERE label = 2), NULL, NULL
+FROM s LEFT JOIN c USING (session_id) GROUP BY 1
+"""
+
 READ_SESSION_SQL = r"""
 SELECT * FROM session_posts WHERE session_id = (SELECT max(session_id) FROM session_posts)
 """
@@ -282,7 +314,6 @@ def subject_model(spark: SparkSession, data_dir: str, k: int = 6):
     """The LDA topic model of the distinct stored post texts and its topic
     names, fitted and saved once per session and data folder."""
     from moodmill.operators import topics
-    from moodmill.session import work_dir
     from moodmill.sources.models import save_model
 
     key = (spark.sparkContext.applicationId, data_dir, k)

@@ -11,7 +11,7 @@ from moodmill.operators.normalize import flatten_status_lines
 from moodmill.plans import feed_jobs, model_jobs
 from moodmill.session import use_utc, work_dir
 from moodmill.sources.models import load_model
-from moodmill.streaming import classify, ingest, windows
+from moodmill.streaming import classify, ingest, monitor, windows
 from moodmill.streaming.common import await_batches, durable_session_id, final_watermark
 
 
@@ -87,3 +87,16 @@ def live_summary(spark: SparkSession, data_dir: str, watermark: str = "10 minute
                                        trigger or {"availableNow": True})
     await_batches(query)
     return windows.read_live_summary(spark, f"{root}/summary")
+
+
+def monitor_city_stream(spark: SparkSession, data_dir: str, city: str = "Brightwater", attenuation: int = 1,
+                        watermark: str = "2 hours", trigger: dict | None = None) -> DataFrame:
+    """Volume and sentiment per minute of one city's posts, scored with the
+    saved production model as lines land (about once a minute when left running)."""
+    path, _ = model_jobs.production_model(spark, data_dir)
+    root = work_dir(spark, "city_monitor")
+    posts = flatten_status_lines(table_stream(spark, data_dir, "status_lines"), extra=["place_full_name"])
+    counts = monitor.city_minutes(posts, load_model(path), city, attenuation, watermark)
+    await_batches(windows.start_update_log(counts, f"{root}/minutes", f"{root}/_checkpoint",
+                                           trigger or {"availableNow": True}))
+    return windows.latest_windows(spark.read.parquet(f"{root}/minutes"), ["window_start"])

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from moodmill.operators.normalize import decode_post, encode_post
+
 STATUS_LINE_SCHEMA = T.StructType([
     T.StructField("msg_id", T.LongType(), False),
     T.StructField("landed_at", T.TimestampType(), False),
@@ -43,3 +45,14 @@ def read_post_stream(spark: SparkSession, file_format: str = "text", **options)
         if key != "path":
             reader = reader.option(key, value)
     return reader.load(options["path"]) if "path" in options else reader.load()
+
+
+def write_post_lines(posts: DataFrame, path: str) -> None:
+    """Flat posts as a folder of text files with one JSON object per line."""
+    encode_post(posts).write.text(path)
+
+
+def read_post_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Written posts as stored (``value``) and in their declared columns."""
+    # Only a line feed ends a line: other line breaks may stand inside a text.
+    return decode_post(spark.read.option("lineSep", "\n").text(path), keep=["value"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,25 +44,35 @@ def minute_summary(session_posts: DataFrame, watermark: str = "10 minutes") -> D
                          "posts", "negative", "neutral", "positive")
 
 
+def start_update_log(windows: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the windows that each batch changed to a log partitioned by batch id, once a minute by default.
+
+    A batch that runs again after a failure replaces its own partition."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), sink, ["batch_id"])
+
+    writer = windows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger or {"processingTime": "1 minute"}).start()
+
+
 def start_live_summary(session_posts: DataFrame, sink: str, checkpoint: str, watermark: str = "10 minutes",
                        trigger: dict | None = None) -> StreamingQuery:
     """Refresh the per-minute summary: every batch appends the windows it
     changed to an update log partitioned by batch id; readers keep the latest
     version of each window.  State older than the watermark is dropped."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), sink, ["batch_id"])
+    return start_update_log(minute_summary(session_posts, watermark), sink, checkpoint, trigger)
 
-    writer = (minute_summary(session_posts, watermark).writeStream.outputMode("update")
-              .foreachBatch(write).option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger or {"processingTime": "1 minute"}).start()
+
+def latest_windows(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest version of every window in an update log, without its batch id."""
+    values = [c for c in log.columns if c not in (*keys, "batch_id")]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_last"))
+    return latest.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
 
 
 def read_live_summary(spark: SparkSession, sink: str) -> DataFrame:
     """The latest version of every (session, minute) window in the update log."""
-    log = spark.read.parquet(sink)
-    latest = F.row_number().over(Window.partitionBy("session_id", "window_start").orderBy(F.desc("batch_id")))
-    return (log.withColumn("_v", latest).where(F.col("_v") == 1)
-            .select("session_id", "window_start", "posts", "negative", "neutral", "positive"))
+    return latest_windows(spark.read.parquet(sink), ["session_id", "window_start"])
 
 
 def compact_live_summary(spark: SparkSession, sink: str, out: str) -> DataFrame:
