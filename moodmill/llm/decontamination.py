@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.staging import ROW, stage_numbered
+from moodmill.llm.staging import ROW, free_name, stage_numbered
 from moodmill.llm.wordhash import text_buffer, word_hashes
 
 PASSAGE = 32
@@ -272,6 +272,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that hold a benchmark item; ids may be null or repeated."""
-    rows = stage_numbered(docs, "numbered-texts")
-    found = find_benchmark_passages(rows, benchmark, ROW, text_col)
-    return rows.join(found.select(ROW).distinct(), ROW, "left_anti").select(*docs.columns)
+    row = free_name(docs, ROW)
+    rows = stage_numbered(docs, "numbered-texts", row)
+    found = find_benchmark_passages(rows, benchmark, row, text_col)
+    return rows.join(found.select(row).distinct(), row, "left_anti").select(*docs.columns)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.llm.signature_tree import bitmap, bitmap_bytes, similar_pairs
-from moodmill.llm.staging import ROW, connected_components, stage, stage_numbered
+from moodmill.llm.staging import ROW, connected_components, free_name, stage, stage_numbered
 from moodmill.llm.wordhash import mix, shingle_sets
 
 BANDS = 24
@@ -210,16 +210,24 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return linked.union(alone).withColumnRenamed("id", id_col)
 
 
-def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     percent: int = 75) -> DataFrame:
-    """One row of every component of ``docs``, the one with the smallest id.
+def one_of_each(rows: DataFrame, row_col: str, id_col: str = "doc_id", text_col: str = "text",
+                percent: int = 75) -> DataFrame:
+    """The ``row_col`` of one row of every component of ``rows``, the one with the smallest id.
 
-    Null ids come last.  Of rows with equal ids and similar texts one stays;
-    an id never links texts that are not similar.
+    ``row_col`` has a number of its own for every row.  Null ids come last.  Of
+    rows with equal ids and similar texts one stays; an id never links texts
+    that are not similar.
     """
-    rows = stage_numbered(docs, "numbered-texts")
-    found = similar_components(rows, ROW, text_col, percent).select(ROW, "component_id")
-    ids = rows.select(ROW, F.col(id_col).alias("id"))
-    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", ROW))
-    kept = found.join(ids, ROW).groupBy("component_id").agg(first.alias("first")).select(F.col("first")[ROW].alias(ROW))
-    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
+    found = similar_components(rows, row_col, text_col, percent).select(row_col, "component_id")
+    ids = rows.select(row_col, F.col(id_col).alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", F.col(row_col).alias("row")))
+    return found.join(ids, row_col).groupBy("component_id").agg(first.alias("first")).select(
+        F.col("first.row").alias(row_col))
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     percent: int = 75) -> DataFrame:
+    """``docs`` without copies: the rows that ``one_of_each`` chooses."""
+    row = free_name(docs, ROW)
+    rows = stage_numbered(docs, "numbered-texts", row)
+    return rows.join(one_of_each(rows, row, id_col, text_col, percent), row, "left_semi").select(*docs.columns)

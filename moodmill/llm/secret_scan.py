@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.llm.staging import ROW, stage, stage_numbered
+from moodmill.llm.staging import ROW, free_name, stage, stage_numbered
 
 #: kind -> (pattern, least length of the value); the value is the last group, or all of the match.
 PATTERNS = {
@@ -96,22 +96,28 @@ def span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "source",
-                 owner_col: str = "source") -> DataFrame:
-    """``docs`` with every found span replaced by ``<secret>``, or ``<example-secret>`` if it is widely copied.
-
-    Overlapping spans are replaced once.  All rows stay; ids may be null or repeated.
-    """
-    rows = stage_numbered(docs, "numbered-texts")
-    found = scan_secrets(rows, ROW, text_col, repository_col, owner_col).where(F.size("spans") > 0)
-    text = F.col(text_col)
+def mask_spans(rows: DataFrame, found: DataFrame, row_col: str, text_col: str = "text") -> DataFrame:
+    """``rows`` with the spans that ``scan_secrets`` found in them masked, joined by the unique ``row_col``."""
+    text, spans = F.col(text_col), free_name(rows, "found spans")
 
     def part(s: Column) -> Column:
         gap = F.substring(text, s["covered"].cast("int") + 1, (s["start"] - s["covered"]).cast("int"))
         mark = F.when(s["live"], "<secret>").otherwise("<example-secret>")
         return F.when(s["start"] >= s["covered"], F.concat(gap, mark)).otherwise("")
 
-    rest = F.substring(text, F.array_max(F.transform("spans", lambda s: s["end"])).cast("int") + 1, F.length(text))
-    masked = F.when(F.col("spans").isNull(), text).otherwise(
-        F.concat(F.array_join(F.transform("spans", part), ""), rest))
-    return rows.join(found, ROW, "left").withColumn(text_col, masked).select(*docs.columns)
+    rest = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])).cast("int") + 1, F.length(text))
+    masked = F.when(F.col(spans).isNull(), text).otherwise(
+        F.concat(F.array_join(F.transform(spans, part), ""), rest))
+    listed = found.where(F.size("spans") > 0).select(row_col, F.col("spans").alias(spans))
+    return rows.join(listed, row_col, "left").withColumn(text_col, masked).select(*rows.columns)
+
+
+def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "source",
+                 owner_col: str = "source") -> DataFrame:
+    """``docs`` with every found span replaced by ``<secret>``, or ``<example-secret>`` if it is widely copied.
+
+    Overlapping spans are replaced once.  All rows stay; ids may be null or repeated.
+    """
+    row = free_name(docs, ROW)
+    rows = stage_numbered(docs, "numbered-texts", row)
+    return mask_spans(rows, scan_secrets(rows, row, text_col, repository_col, owner_col), row, text_col).drop(row)

@@ -2,33 +2,86 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodmill.session import work_dir
 
 ROW = "row number"
+#: Rows of one file have numbers below this.
+FILE_ROWS = 1 << 40
+#: For each open ``working_tables``, the tables made inside it.
+_WORKING: list[list[str]] = []
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, result: bool = False) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back.
 
     Later steps then start from files that survive a lost executor, and the
-    steps before are not repeated.
+    steps before are not repeated.  Inside ``working_tables`` only a table
+    marked as ``result`` stays.
     """
     spark = df.sparkSession
     path = work_dir(spark, name) + "/table"
+    if _WORKING and not result:
+        _WORKING[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def stage_numbered(df: DataFrame, name: str) -> DataFrame:
-    """``df``, stored once, with a number of its own for every row in the column ``ROW``.
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``stage`` makes inside, all but results, at the end.
+
+    What leaves the block must not read them any more.
+    """
+    made: list[str] = []
+    _WORKING.append(made)
+    try:
+        yield
+    finally:
+        _WORKING.remove(made)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stage_numbered(df: DataFrame, name: str, row_col: str = ROW, result: bool = False) -> DataFrame:
+    """``df``, stored once, with a number of its own for every row in the column ``row_col``.
 
     Decisions about rows are joined back by this number, so null and repeated
     ids do no harm.  The numbers have gaps.
     """
-    return stage(df.withColumn(ROW, F.monotonically_increasing_id()), name)
+    return stage(df.withColumn(row_col, F.monotonically_increasing_id()), name, result)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += " "
+    return name
+
+
+def number_stored(df: DataFrame, row_col: str = ROW) -> DataFrame:
+    """A table as read from Parquet files, with a number of its own for every row in the column ``row_col``.
+
+    The number tells the file and the place in it, so the table is not stored
+    again.  A DataFrame from elsewhere is stored first.
+    """
+    try:
+        place = df.select("*", F.col("_metadata.file_path").alias("file path"), F.col("_metadata.row_index").alias("place in file"))
+    except AnalysisException:
+        return stage_numbered(df, "numbered-rows", row_col, result=True)
+    number = F.row_number().over(Window.orderBy("file path")).cast("long")  # one row for each file
+    files = stage(place.select("file path").distinct().withColumn("file number", number), "files", result=True)
+    # As many rows as files, each a path and a number.
+    return place.join(F.broadcast(files), "file path").select(
+        *df.columns, (F.col("file number") * FILE_ROWS + F.col("place in file")).alias(row_col))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -50,3 +50,34 @@ def test_batches_are_formed_by_token_counts(spark):
         for row in batches.collect():
             got[row["doc_id"]] += row["length"]
         assert got == {k: len(pieces.encode(text or "")) for k, text in enumerate(texts)}
+
+
+def test_the_whole_pipeline_keeps_the_right_documents(spark):
+    """Made-up documents with null and repeated ids, copies, a benchmark item, a credential and columns with taken names."""
+    good = [prose(k) + "." for k in range(60)]
+    bad = [prose(k).replace(" ", "### ") for k in range(60, 120)]
+    item = " ".join(f"item{k}" for k in range(30))
+    secret = prose(300) + ". token = " + "a1B2" * 6
+    texts = good + bad + [good[0], good[1].replace("bade", "Bade"), f"{prose(200)} {item} {prose(201)}.", secret]
+    ids = list(range(len(texts)))
+    rows = [(k, t, "s", len(t), 7, "x") for k, t in zip(ids, texts)] + [(None, prose(400) + ".", "s", 1, 7, "x")] * 2
+    path = work_dir(spark, "test-folder")
+    schema = "doc_id long, text string, source string, n_chars long, `row number` int, spans string"
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{path}/documents.parquet")
+    spark.createDataFrame([(k, int(k < 60)) for k in range(120)], "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+
+    docs = spark.read.parquet(f"{path}/documents.parquet")
+    for k, (name, apply) in enumerate(corpus_pipeline.STAGES[:-1]):
+        out = apply(spark, docs, path)
+        assert out.dtypes == docs.dtypes
+        docs = corpus_pipeline.stage(out, f"test-{k}")
+    kept = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert docs.count() == 62 and set(kept) == {*range(60), ids[-1], None}
+    assert kept[ids[-1]].endswith("<secret>") and "a1B2" not in kept[ids[-1]]
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, path).select("doc_id").collect()} == set(kept)
+
+    empty = work_dir(spark, "test-folder")
+    for name in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{path}/{name}.parquet").limit(0).write.parquet(f"{empty}/{name}.parquet")
+    assert corpus_pipeline.run(spark, empty).count() == 0
