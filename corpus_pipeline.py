@@ -1,6 +1,7 @@
 """Prepare a text corpus for training: drop junk, copies and benchmark leaks, mask secrets, form batches.
 
-Each stage reads what the stage before it kept, from a stored table.
+Each stage reads what the stage before it kept, from a stored table.  A stage
+stores only its decisions about rows; its other tables are gone when it ends.
 """
 
 from __future__ import annotations
@@ -8,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.llm.decontamination import drop_contaminated
-from moodmill.llm.near_duplicates import keep_one_of_each
+from moodmill.llm.decontamination import find_benchmark_passages
+from moodmill.llm.near_duplicates import one_of_each
 from moodmill.llm.packing import pack
 from moodmill.llm.quality_classifier import score_quality
 from moodmill.llm.queries import GOOD_FROM, quality_model, token_lengths
-from moodmill.llm.secret_scan import mask_secrets
-from moodmill.llm.staging import stage
+from moodmill.llm.secret_scan import mask_spans, scan_secrets
+from moodmill.llm.staging import ROW, free_name, number_stored, stage, working_tables
 from moodmill.sources.tables import read_table
 
 
@@ -35,17 +36,31 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of every group of near-duplicates, the one with the smallest id."""
-    return keep_one_of_each(docs).select(*docs.columns)
+    row = free_name(docs, ROW)
+    rows = number_stored(docs, row)
+    with working_tables(spark):
+        kept = stage(one_of_each(rows, row), "kept-copies", result=True)
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without benchmark items."""
-    return drop_contaminated(docs, read_table(spark, data_dir, "benchmark")).select(*docs.columns)
+    row = free_name(docs, ROW)
+    rows = number_stored(docs, row)
+    with working_tables(spark):
+        found = find_benchmark_passages(rows, read_table(spark, data_dir, "benchmark"), row)
+        leaks = stage(found.select(row).distinct(), "leaks", result=True)
+    return rows.join(leaks, row, "left_anti").select(*docs.columns)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with credentials in their texts masked and ``n_chars`` counted anew."""
-    return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    row = free_name(docs, ROW)
+    rows = number_stored(docs, row)
+    with working_tables(spark):
+        found = stage(scan_secrets(rows, row).where(F.size("spans") > 0), "secrets", result=True)
+    masked = mask_spans(rows, found, row).select(*docs.columns)
+    return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def form_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
