@@ -3,9 +3,10 @@
 Documents are read as overlapping passages of ``PASSAGE`` words.  A passage is
 a TF-IDF vector over the words of the benchmark.  A randomised singular value
 decomposition of the passages, summed up over all Spark tasks, gives a latent
-space; passages near an item in it are candidates.  A candidate is confirmed
-if the longest common subsequence of words covers most of the item, and for
-partial covers also only if the answer's words are there.
+space.  Items are cut into passages as well, and passages near one in that
+space are candidates.  A candidate is confirmed if the longest common
+subsequence of words covers most of the item, and for partial covers also only
+if the answer's words are there.
 """
 
 from __future__ import annotations
@@ -25,15 +26,15 @@ from moodmill.llm.wordhash import text_buffer, word_hashes
 
 PASSAGE = 32
 HALF = PASSAGE // 2
-#: Items are looked for in blocks of so many; the latent space has room for all of a block.
-ITEMS_AT_ONCE = 250
+#: Items are looked for in blocks of about so many passages; the latent space has room for all of a block.
+PIECES_AT_ONCE = 250
 EXTRA_DIRECTIONS = 32
 ROWS_AT_ONCE = 500
 PASSAGES_AT_ONCE = 256
 #: Passages with less TF-IDF mass than this part of the lightest item's are not looked at.
 KEPT_MASS = 0.8
 LEAST_COSINE = 0.45
-VERBATIM, PARAPHRASE, ANSWER = 0.9, 0.6, 0.6
+VERBATIM, PARAPHRASE, ANSWER = 0.9, 0.6, 0.5
 #: Scripts written without spaces between words.
 UNSPACED = "[" + "".join(rf"\p{{{name}}}" for name in (
     "Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan", "Javanese",
@@ -48,6 +49,12 @@ class Items:
     answers: list[np.ndarray]
     terms: np.ndarray  # sorted word hashes
 
+    def pieces(self) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Passages of all items: whose they are, and their words."""
+        cut = [(k, words[at:at + PASSAGE]) for k, words in enumerate(self.words)
+               for at in range(0, max(len(words) - HALF, 1), HALF)]
+        return np.array([k for k, _ in cut]), [words for _, words in cut]
+
     def find(self, words: np.ndarray) -> np.ndarray:
         """Each word's place in the vocabulary, or -1."""
         at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
@@ -60,14 +67,24 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(*text_buffer(texts), split_marks=True)
 
 
+def telling_words(items: list[np.ndarray]) -> list[np.ndarray]:
+    """The half of each item's words that the fewest items have."""
+    each = [np.unique(words) for words in items]
+    known, counts = np.unique(np.concatenate([*each, np.zeros(0, np.uint64)]), return_counts=True)
+    rare = [words[np.argsort(counts[np.searchsorted(known, words)], kind="stable")] for words in each]
+    return [words[:-(-len(words) // 2)] for words in rare]
+
+
 def read_items(ids: list, texts: list[str | None], answers: list[str | None]) -> Items:
-    """Items without a word are left out."""
+    """Items without a word are left out; without an answer, an item's telling words stand for it."""
     words, bounds = _words(pa.array(texts, pa.string()))
     listed = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
     keys, cuts = _words(pa.array(answers, pa.string()))
     keep = [k for k, w in enumerate(listed) if len(w)]
-    return Items(np.array(ids, object)[keep], [listed[k] for k in keep],
-                 [keys[cuts[k]:cuts[k + 1]] for k in keep], np.unique(words))
+    given = [keys[cuts[k]:cuts[k + 1]] for k in keep]
+    listed = [listed[k] for k in keep]
+    return Items(np.array(ids, object)[keep], listed,
+                 [a if len(a) else b for a, b in zip(given, telling_words(listed))], np.unique(words))
 
 
 @dataclass
@@ -161,7 +178,8 @@ def _search(texts: DataFrame, items: Items, id_type: str, item_type: str) -> Dat
 
     counts = _sum_blobs(texts.mapInArrow(count, "sums binary"), np.int64, size + 1)
     idf = np.log((counts[size] + 1) / (counts[:size] + 1)).astype(np.float32) + np.float32(0.01)
-    own = [items.find(w) for w in items.words]
+    whose, pieces = items.pieces()
+    own = [items.find(w) for w in pieces]
     # Some passage covers any HALF + 1 words in a row: no copy of an item has less mass there than this.
     mass = idf.astype(np.float64) ** 2
     least = KEPT_MASS * min(
@@ -203,10 +221,7 @@ def _search(texts: DataFrame, items: Items, id_type: str, item_type: str) -> Dat
         share = common_subsequence(known.words[item], region) / len(known.words[item])
         if share >= VERBATIM:
             return share
-        answer = known.answers[item]
-        if not len(answer):
-            answer = known.words[item][np.argsort(-idf[own[item]], kind="stable")[:5]]
-        return share if share >= PARAPHRASE and np.isin(answer, region).mean() >= ANSWER else 0
+        return share if share >= PARAPHRASE and np.isin(known.answers[item], region).mean() >= ANSWER else 0
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, targets = space.value
@@ -217,8 +232,8 @@ def _search(texts: DataFrame, items: Items, id_type: str, item_type: str) -> Dat
                 some = slice(at, at + PASSAGES_AT_ONCE)
                 vectors = _vectors(batch.terms(start[some], end[some]), rows)
                 cosine = vectors @ targets.T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-                for p, k in zip(*np.nonzero(cosine >= LEAST_COSINE)):
-                    doc = int(text[at + p])
+                for p, piece in zip(*np.nonzero(cosine >= LEAST_COSINE)):
+                    doc, k = int(text[at + p]), int(whose[piece])
                     if best.get((doc, k), (0, 0))[1] >= VERBATIM:
                         continue
                     size_of = len(items.words[k])
@@ -227,7 +242,7 @@ def _search(texts: DataFrame, items: Items, id_type: str, item_type: str) -> Dat
                     share = confirm(k, batch.words[begin:stop])
                     if share > best.get((doc, k), (0, 0))[1]:
                         first = int(batch.bounds[doc])
-                        best[doc, k] = (float(cosine[p, k]), share, begin - first, stop - first)
+                        best[doc, k] = (float(cosine[p, piece]), share, begin - first, stop - first)
             yield from table([(batch.ids[doc].as_py(), items.ids[k], *at) for (doc, k), at in best.items()])
 
     names = ["doc", "item", "cosine", "common_share", "first_word", "end_word"]
@@ -248,18 +263,21 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
 
     ``common_share`` is the part of the item's words that the document has in
     order, between the two word places (counted from 0, end exclusive).  In
-    scripts without spaces every character is a word.  Whole texts are searched.  Without ``answer_col``, an item's five rarest words
-    stand for its answer.  Null and blank texts and items match nothing; equal
-    items and repeated documents are all reported.  The benchmark is the query
-    set: it is read in blocks of about ``ITEMS_AT_ONCE`` items, each of which
-    searches all documents.
+    scripts without spaces every character is a word.  Whole texts are
+    searched.  Without ``answer_col``, the half of an item's words that the
+    fewest items have stands for its answer.  Null and blank texts and items
+    match nothing; equal items and repeated documents are all reported.  The
+    benchmark is the query set: it is read in blocks of about
+    ``PIECES_AT_ONCE`` passages, each of which searches all documents.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     answer = F.col(answer_col) if answer_col else F.lit(None)
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"),
                              answer.cast("string").alias("answer"))
     id_type, item_type = (d.schema[c].dataType.simpleString() for d, c in ((texts, "doc"), (items, "item")))
-    blocks = max(-(-items.count() // ITEMS_AT_ONCE), 1)
+    length = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+"))
+    pieces = items.agg(F.sum(F.greatest(F.ceil(length / HALF) - 1, F.lit(1)))).first()[0] or 0
+    blocks = max(-(-pieces // PIECES_AT_ONCE), 1)
     result = docs.sparkSession.createDataFrame(
         [], f"doc {id_type}, item {item_type}, cosine double, common_share double, first_word long, end_word long")
     for block in range(blocks):
