@@ -151,8 +151,8 @@ def _step5(w: str) -> str:
 
 
 def stem(word: str) -> str:
-    """Porter stem of one lower-case word."""
-    if word is None or len(word) <= 2:
+    """Porter stem of one lower-case word, as published: short words take part, so ``as`` gives ``a``."""
+    if word is None:
         return word
     w = _step1a(word)
     w = _step1b(w)

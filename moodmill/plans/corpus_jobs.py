@@ -3,17 +3,19 @@ naive Bayes reference model and its evaluation."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import NGram, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, NGram, Normalizer, StopWordsRemover
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions import labels as L
 from moodmill.functions import text as X
 from moodmill.functions.stopwords import stopword_list
-from moodmill.operators import evaluation, features, naive_bayes, sampling
+from moodmill.operators import evaluation, features, naive_bayes, reduction, sampling
 from moodmill.operators.stages import stem_tokens
+from moodmill.session import work_dir
 from moodmill.sources.corpus import CORPUS_SCHEMA
-from moodmill.sources.tables import read_table, spread
+from moodmill.sources.tables import read_table, spread, table_version
 
 VOCAB_SIZE = 20_000
 MIN_DF = 3
@@ -111,6 +113,31 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.select("id", "text", "term", "tf", "weight")
 
 
+def reduce_dimensions(spark: SparkSession, data_dir: str, k: int = 250) -> DataFrame:
+    """How much of the variance of the training posts' TF-IDF weights each principal component explains.
+
+    Every post's coordinates and the projection (a row of weights per term) are
+    written next to the result.  Components below a millionth are left out."""
+    out = work_dir(spark, "reduced_dimensions")
+    n_docs = training_rows(spark, data_dir).count()
+    vocab = fit_vocabulary(spark, data_dir).withColumn("idf", features.idf_column(n_docs)).orderBy("rank").collect()
+    # At most VOCAB_SIZE terms.
+    if not vocab:
+        return spark.createDataFrame([], "component int, explained double")
+    counts = CountVectorizerModel.from_vocabulary([r["term"] for r in vocab], inputCol="words", outputCol="counts")
+    weigh = ElementwiseProduct(scalingVec=Vectors.dense([r["idf"] for r in vocab]), inputCol="shares", outputCol="weights")
+    docs = _distinct_docs(spark, data_dir).withColumn("words", F.coalesce("words", F.array().cast("array<string>")))
+    weighed = weigh.transform(Normalizer(p=1.0, inputCol="counts", outputCol="shares").transform(counts.transform(docs)))
+    weighed.select("id", "text", reduction.sparse_struct("weights").alias("weights")).write.parquet(f"{out}/weights")
+    stored = spark.read.parquet(f"{out}/weights")
+    found = reduction.fit_components(stored, "weights", len(vocab), k)
+    reduction.project(stored, "weights", found, "reduced", ["id", "text"]).write.parquet(f"{out}/posts")
+    projection = [(r["term"], float(m), a.tolist()) for r, m, a in zip(vocab, found.mean, found.axes)]
+    spark.createDataFrame(projection, "term string, mean double, axes array<double>").write.parquet(f"{out}/projection")
+    return spark.createDataFrame([(i + 1, float(e)) for i, e in enumerate(found.explained) if e >= 1e-6],
+                                 "component int, explained double")
+
+
 def combined_features(spark: SparkSession, data_dir: str, n: int = 3, unigram_vocab: int = 15_000,
                       ngram_vocab: int = 5_000, min_df: int = MIN_DF) -> DataFrame:
     """Unigram TF-IDF without stop words, then word n-gram TF-IDF with them,
@@ -144,8 +171,8 @@ _NB_MODELS: dict = {}
 
 
 def naive_bayes_scorer(spark: SparkSession, data_dir: str, smoothing: float = 1.0):
-    """The fitted naive Bayes pipeline for a data folder (fitted once per session)."""
-    key = (spark.sparkContext.applicationId, data_dir, float(smoothing))
+    """The fitted naive Bayes pipeline for a data folder (fitted once per session and state of the corpus)."""
+    key = (spark.sparkContext.applicationId, table_version(spark, data_dir, "train_corpus"), float(smoothing))
     if key not in _NB_MODELS:
         vocab = fit_vocabulary(spark, data_dir)
         _NB_MODELS[key] = naive_bayes.fit_scorer(training_rows(spark, data_dir), "text", "target",

@@ -29,13 +29,21 @@ def merged_posts(spark: SparkSession, data_dir: str, columns: list[str] | None =
 
 
 def flatten_status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flat posts of every readable status line (re-deliveries included)."""
-    return flat_posts(spark, data_dir)
+    """Flat posts of every readable status line (re-deliveries included).
+
+    They are written as a table (``posts``) and as JSON lines (``lines``)."""
+    out = work_dir(spark, "flat_posts")
+    flat_posts(spark, data_dir).write.parquet(f"{out}/posts")
+    posts = spark.read.parquet(f"{out}/posts")
+    write_post_lines(posts, f"{out}/lines")
+    return posts
 
 
 def status_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed lines that cannot become posts, with the reason."""
-    return normalize.status_rejects(status_lines(spark, data_dir))
+    """Landed lines that cannot become posts, with the reason, written as a table."""
+    out = work_dir(spark, "flat_posts") + "/rejects"
+    normalize.status_rejects(status_lines(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def english_posts(spark: SparkSession, data_dir: str) -> DataFrame:

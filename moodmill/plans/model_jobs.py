@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.labels import label_three_class, sentiment_label, sentiment_label_inclusive
 from moodmill.functions.text import words
-from moodmill.operators import evaluation, features, models, naive_bayes, sampling
+from moodmill.operators import evaluation, features, models, naive_bayes, reports, sampling
 from moodmill.operators.stages import ThresholdLabeler, positive_probability
 from moodmill.plans import corpus_jobs, feed_jobs
 from moodmill.session import work_dir
 from moodmill.sources.corpus import register_view
 from moodmill.sources.models import load_model, save_model
+from moodmill.sources.sessions import read_sessions, write_sessions
+from moodmill.sources.tables import read_table, table_version
 
 #: The tuning grid of the logistic-regression recipes.
 REGULARISATIONS = (0.1, 0.01, 0.001)
@@ -57,9 +59,9 @@ _PRODUCTION: dict = {}
 
 
 def production_model(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
-    """Train (once per session and data folder) and save the production model;
+    """Train (once per session and state of the corpus) and save the production model;
     returns its saved path and its one-row report."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, table_version(spark, data_dir, "train_corpus"))
     if key not in _PRODUCTION:
         report, _, path = _train_and_report(spark, data_dir, models.unigram_lr(), "unigram_lr")
         _PRODUCTION[key] = (path, report.cache())
@@ -114,6 +116,24 @@ def score_posts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def rescore_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the labels of past sessions' posts change under the current production model.
+
+    Each distinct text is scored once.  The posts are written with their new
+    probability and label, a folder per session; the stored ones stay as they are."""
+    path, _ = production_model(spark, data_dir)
+    posts = reports.stored_posts(read_table(spark, data_dir, "session_posts"))
+    posts = posts.withColumn("scored_text", F.coalesce("text", F.lit("")))
+    texts = posts.select(F.col("scored_text").alias("text")).distinct()
+    scored = models.score(load_model(path), texts).select(
+        F.col("text").alias("scored_text"), "p_positive", sentiment_label("p_positive").alias("new_label"))
+    rescored = posts.join(scored, "scored_text").drop("scored_text")
+    out = work_dir(spark, "rescored_sessions") + "/posts"
+    write_sessions(rescored, out)
+    return (read_sessions(spark, out, rescored.schema)
+            .groupBy("session_id", F.col("label").alias("stored_label"), "new_label").agg(F.count("*").alias("posts")))
+
+
 def evaluate_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-class evaluation of the saved production model on the test corpus.
 

@@ -10,8 +10,8 @@ from moodmill.operators import filters, reports
 from moodmill.operators.feed import label_counts, with_percentages
 from moodmill.session import work_dir
 from moodmill.sources.corpus import register_view
-from moodmill.sources.sessions import read_cities_table, read_session as read_session_rows
-from moodmill.sources.tables import read_table
+from moodmill.sources.sessions import read_cities_table, read_session as read_session_rows, read_sessions, write_sessions
+from moodmill.sources.tables import read_table, table_version
 
 
 def _posts(spark, data_dir):
@@ -117,11 +117,14 @@ def keyword_sentiment_trend(spark: SparkSession, data_dir: str, keyword: str = "
 
 
 def read_session(spark: SparkSession, data_dir: str, session_id: str | None = None) -> DataFrame:
-    """One session's stored rows; by default the latest session."""
+    """One session's stored rows, by default the latest session's, from a store with a folder per session."""
     posts = _posts(spark, data_dir)
+    store = work_dir(spark, "session_store") + "/posts"
+    write_sessions(posts, store)
+    stored = read_sessions(spark, store, posts.schema)
     if session_id is None:
-        session_id = posts.agg(F.max("session_id")).first()[0]
-    return read_session_rows(posts, session_id)
+        session_id = stored.agg(F.max("session_id")).first()[0]  # reads no column, only folder names
+    return read_session_rows(stored, session_id)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str,
@@ -312,11 +315,11 @@ _TOPIC_MODELS: dict = {}
 
 def subject_model(spark: SparkSession, data_dir: str, k: int = 6):
     """The LDA topic model of the distinct stored post texts and its topic
-    names, fitted and saved once per session and data folder."""
+    names, fitted and saved once per session and state of the table."""
     from moodmill.operators import topics
     from moodmill.sources.models import save_model
 
-    key = (spark.sparkContext.applicationId, data_dir, k)
+    key = (spark.sparkContext.applicationId, table_version(spark, data_dir, "session_posts"), k)
     if key not in _TOPIC_MODELS:
         texts = reports.stored_posts(_posts(spark, data_dir)).where(F.col("text").isNotNull())
         model, names = topics.fit_topics(texts, "text", k)
@@ -346,12 +349,15 @@ def sentiment_by_subject(spark: SparkSession, data_dir: str, k: int = 6) -> Data
 
 
 def subject_filter(spark: SparkSession, data_dir: str, subjects: tuple[str, ...] | None = None,
-                   k: int = 6) -> DataFrame:
-    """Stored posts of the chosen subjects, by default of the subject with the most posts."""
-    posts = assign_subjects(spark, data_dir, k)
+                   campaign: str = "FlashDeal", k: int = 6) -> DataFrame:
+    """Stored posts of the chosen subjects, with their subject; by default the
+    subject that most posts with the ``campaign`` hashtag have."""
+    posts = _posts(spark, data_dir)
+    columns = [*posts.columns, "subject"]
+    posts = _with_subjects(spark, data_dir, posts, k).select(*columns)
     if subjects is None:
-        counts = posts.where(F.col("subject").isNotNull()).groupBy("subject").count()
-        top = counts.orderBy(F.desc("count"), "subject").first()
+        tagged = posts.where(F.array_contains("hashtags", campaign) & F.col("subject").isNotNull())
+        top = tagged.groupBy("subject").count().orderBy(F.desc("count"), "subject").first()
         subjects = (top["subject"],) if top else ()
     return filters.filter_subjects(posts, list(subjects))
 

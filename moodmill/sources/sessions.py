@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moodmill.operators.filters import trim_space
 
@@ -47,6 +48,17 @@ def write_diagnostics(df: DataFrame, root: str, session_id: str, batch_id: int)
     _write_partition(out, session_layout(root)["batches"])
 
 
+def write_sessions(posts: DataFrame, path: str) -> None:
+    """Store posts with a folder per session; folders of sessions that ``posts`` lacks stay as they are."""
+    (posts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("session_id").parquet(path))
+
+
+def read_sessions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Posts stored by ``write_sessions``, in the columns of ``schema``."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def read_session(posts: DataFrame, session_id: str) -> DataFrame:
     """Rows of one session; on a table partitioned by ``session_id`` the
     filter prunes every other session's files."""

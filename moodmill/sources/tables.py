@@ -14,6 +14,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Files, sizes and change times of a table, to tell whether new data landed; one entry for each file."""
+    files = read_table(spark, data_dir, name).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(sorted(map(tuple, files.collect())))
+
+
 def spread(df: DataFrame, min_partitions: int = 8) -> DataFrame:
     """Deal out a scan that arrives in fewer than ``min_partitions`` partitions.
 

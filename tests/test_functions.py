@@ -78,6 +78,7 @@ def test_porter_paper_examples():
              "conditional": "condit", "generalizations": "gener", "oscillators": "oscil",
              "adoption": "adopt", "controll": "control", "probate": "probat", "rate": "rate"}
     assert {w: stem(w) for w in cases} == cases
+    assert [stem(w) for w in ("as", "us", "by", "a", "")] == ["a", "u", "by", "a", ""]
 
 
 def test_hash_bucket_is_repeatable_across_partitionings(spark):
