@@ -11,7 +11,8 @@ from moodmill.llm.personal_data import find_personal_data, learn_personal_words,
 from moodmill.llm.personal_examples import MARKED, personal_examples
 from moodmill.llm.word_tagger import best_labels
 
-HELD_OUT = """
+#: The tagger's settings were chosen by how well it does on these.
+TUNED_ON = """
 My name is {person Nora Whitlock} and I come from the coast.
 His name is {person Pavel Dvorak}.
 Name: {person Greta Lindqvist}
@@ -41,6 +42,37 @@ The name of the game is patience.
 It was born of need and it shows.
 """.strip().splitlines()
 
+#: These had no part in that.
+HELD_OUT = """
+My name is {person Oliver Hastings} and I sell boats.
+Her name is {person Ines Carvalho}.
+Name: {person Viktor Lindholm}
+Please ask {person Mrs. Agnes Porter} for the form.
+Contact {person Mr. Leon Baxter} before noon.
+Ich heiße {person Frieda Stein} und suche eine Wohnung.
+Mein Name ist {person Holger Winter}.
+Je m'appelle {person Colette Garnier}.
+Me llamo {person Andrea Molina}.
+I live at {street 19 Chapel Road} with my brother.
+We moved to {street 740 Cedar Avenue} in autumn.
+Address: {street 62 Garden Lane}
+Wir wohnen in der {street Marktstraße 9}.
+J'habite au {street 71 rue Racine}.
+Call me at {phone_local (707) 555-0181} on Sunday.
+My phone is {phone_local (312) 555-0126}.
+Telefon: {phone_local 0341 5550 987}
+He was born on {birth_date 17 October 1952}.
+DOB: {birth_date 06/14/1987}
+née le {birth_date 05/03/1995}
+SSN: {id_number 611-08-2943}
+passport number {id_number P2290176}
+IBAN: {id_number NL91ABNA0417164300}
+The court met on 17 October 2023 in the main hall.
+Chapel Road was closed, so we took the bus.
+Her answer is simple: wait for the summer.
+The address on the box was Garden Lane Farm Shop.
+""".strip().splitlines()
+
 
 @pytest.fixture(scope="module")
 def tagger(spark):
@@ -52,9 +84,10 @@ def search(spark, tagger, texts):
     return {r["doc_id"]: r["spans"] for r in find_personal_data(docs.repartition(3), tagger).collect()}
 
 
-def test_unseen_sentences(spark, tagger):
-    texts = [MARKED.sub(lambda m: m[2], line) for line in HELD_OUT]
-    wanted = {(k, m[1], m[2]) for k, line in enumerate(HELD_OUT) for m in MARKED.finditer(line)}
+@pytest.mark.parametrize("lines", [TUNED_ON, HELD_OUT])
+def test_unseen_sentences(spark, tagger, lines):
+    texts = [MARKED.sub(lambda m: m[2], line) for line in lines]
+    wanted = {(k, m[1], m[2]) for k, line in enumerate(lines) for m in MARKED.finditer(line)}
     got = {(k, s["kind"], texts[k][s["start"]:s["end"]]) for k, spans in search(spark, tagger, texts).items() for s in spans}
     assert len(got & wanted) >= 0.8 * len(wanted) and len(got - wanted) <= 2
 
