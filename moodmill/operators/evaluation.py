@@ -15,6 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodmill.session import work_dir
+
 DEFAULT_BUCKETS = 256
 
 
@@ -26,6 +28,10 @@ def roc_points(df: DataFrame, score: str, positive: str, group_cols: list[str] |
     g = list(group_cols or [])
     counts = (df.where(F.col(score).isNotNull()).groupBy(*g, F.col(score).alias("threshold"))
               .agg(F.count_if(F.col(positive)).alias("pos"), F.count_if(~F.col(positive)).alias("neg")))
+    # Stored, so that finding the split points does not score all rows a second time.
+    path = work_dir(df.sparkSession, "score_counts") + "/counts"
+    counts.write.parquet(path)
+    counts = df.sparkSession.read.parquet(path)
     probs = [i / buckets for i in range(1, buckets)]
     # buckets - 1 split points: a fixed-size list, whatever the data size.
     found = counts.agg(F.percentile_approx("threshold", probs, 10_000)).first()[0] or []

@@ -113,6 +113,21 @@ def trending_hashtags_hourly(posts: DataFrame, k: int = 10) -> DataFrame:
                     (F.col("posts") / F.col("hour_posts")).alias("share")))
 
 
+def hashtag_buzz(posts: DataFrame) -> DataFrame:
+    """Per hashtag and UTC day: posts, accounts that carry it, accounts new to it and the busiest account's posts.
+
+    Posts are first counted per account, so a hashtag or an account with very
+    many posts is one row a day from then on."""
+    tagged = _dated(posts).select(F.explode(lower_tags("hashtags")).alias("hashtag"), F.to_date("event_time").alias("day"), "author_id")
+    counts = tagged.groupBy("hashtag", "author_id", "day").agg(F.count("*").alias("n"))
+    first = F.min("day").over(Window.partitionBy("hashtag", "author_id"))
+    known = F.col("author_id").isNotNull()
+    return counts.withColumn("first", first).groupBy("hashtag", "day").agg(
+        F.sum("n").alias("posts"), F.count("author_id").alias("accounts"),
+        F.count_if(known & (F.col("day") == F.col("first"))).alias("new_accounts"),
+        F.coalesce(F.max(F.when(known, F.col("n"))), F.lit(0)).cast("bigint").alias("busiest_posts"))
+
+
 def label_counts(label) -> list:
     """posts and the counts of labels 0, 1 and 2."""
     c = F.col(label) if isinstance(label, str) else label

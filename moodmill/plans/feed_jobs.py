@@ -96,6 +96,11 @@ def trending_hashtags_hourly(spark: SparkSession, data_dir: str, k: int = 10) ->
     return feed.trending_hashtags_hourly(merged_posts(spark, data_dir, ["event_time", "hashtags"]), k)
 
 
+def hashtag_buzz(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts carry each hashtag per day, and how many of them are new to it."""
+    return feed.hashtag_buzz(merged_posts(spark, data_dir, ["event_time", "hashtags", "author_id"]))
+
+
 def feed_outages(spark: SparkSession, data_dir: str, seconds: int = 1000) -> DataFrame:
     """Periods of more than ``seconds`` in which no line of any kind landed."""
     return feed.feed_outages(read_table(spark, data_dir, "status_lines"), seconds)
@@ -244,3 +249,18 @@ n AS (SELECT landed_at AS started_at, lead(landed_at) OVER (ORDER BY landed_at)
 SELECT started_at, ended_at, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS seconds
 FROM n WHERE epoch_us(ended_at) - epoch_us(started_at) > 1000000000
 """
+
+HASHTAG_BUZZ_SQL = r"""
+WITH t AS (SELECT unnest(list_distinct(list_transform(hashtags, lambda h: lower(h)))) AS hashtag,
+                  CAST(event_time AS DATE) AS day, author_id
+           FROM (""" + MERGED_POSTS_SQL + r""") WHERE event_time IS NOT NULL),
+f AS (SELECT hashtag, author_id, min(day) AS first FROM t GROUP BY 1, 2),
+b AS (SELECT hashtag, day, max(n) AS busiest
+      FROM (SELECT hashtag, day, author_id, count(*) AS n FROM t WHERE author_id IS NOT NULL GROUP BY ALL) GROUP BY 1, 2)
+SELECT t.hashtag, t.day, count(*) AS posts, count(DISTINCT t.author_id) AS accounts,
+       count(DISTINCT t.author_id) FILTER (WHERE f.first = t.day) AS new_accounts,
+       coalesce(any_value(b.busiest), 0) AS busiest_posts
+FROM t LEFT JOIN f ON f.hashtag = t.hashtag AND f.author_id = t.author_id
+     LEFT JOIN b ON b.hashtag = t.hashtag AND b.day = t.day
+WHERE t.hashtag IS NOT NULL GROUP BY 1, 2
+"""

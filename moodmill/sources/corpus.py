@@ -24,9 +24,13 @@ CSV_OPTIONS = {"header": "false", "sep": ",", "quote": '"', "escape": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a headerless CSV corpus with the declared six-column schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(CORPUS_SCHEMA).csv(path)
+def read_labeled_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Scan a headerless CSV corpus with the declared six-column schema.
+
+    Quoted texts may hold line breaks, so each file is read by one task.  With
+    ``line_breaks=False``, for files that have none, large files are split."""
+    options = CSV_OPTIONS | {"multiLine": str(line_breaks).lower()}
+    return spark.read.options(**options).schema(CORPUS_SCHEMA).csv(path)
 
 
 def write_labeled_csv(df: DataFrame, path: str) -> None:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodmill.operators import normalize
+from moodmill.sources.corpus import read_labeled_csv, write_labeled_csv
 from moodmill.sources.sessions import (read_cities, read_session_output, session_layout, write_diagnostics,
                                        write_scored)
 from moodmill.sources.status import read_post_stream, read_status_lines
@@ -68,3 +69,18 @@ def test_read_cities_from_text(spark, scratch):
     _write_lines(os.path.join(scratch, "cities"), "cities.txt", [" Lakeside ", "Lakeside", "", "lakeside", "Hill Town"])
     got = sorted(r.city for r in read_cities(spark, os.path.join(scratch, "cities")).collect())
     assert got == ["Hill Town", "Lakeside", "lakeside"]
+
+
+def test_large_corpus_files_without_line_breaks_are_split(spark):
+    from moodmill.session import work_dir
+    path = work_dir(spark, "test-csv") + "/corpus"
+    rows = spark.range(20_000).selectExpr("4 label", "id", "'d' date", "'q' query", "'u' user", "concat('say \"hi\", ', id) text")
+    write_labeled_csv(rows.coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        whole, split = (read_labeled_csv(spark, path, line_breaks) for line_breaks in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 4
+        assert split.exceptAll(whole).isEmpty() and split.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
