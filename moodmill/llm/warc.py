@@ -39,17 +39,20 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+PAGE = "urn:page:"
+
+
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record; a revisit has the HTTP header of its page but not the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}",
+            f"WARC-Record-ID: <{uuid.uuid4().urn if page_id is None else f'{PAGE}{page_id}'}>", f"WARC-Date: {date}",
             f"WARC-Payload-Digest: sha1:{payload_digest(payload)}"]
     if url:
         head.append(f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=%~-._')}")
     if refers_to is not None:
-        head += [f"WARC-Refers-To: <urn:page:{refers_to}>",
+        head += [f"WARC-Refers-To: <{PAGE}{refers_to}>",
                  "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     head += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
@@ -60,8 +63,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     """Write one record per page into WARC files, each a single gzip stream; returns ``file, records``.
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the
-    largest id is a response and the others revisit it.  A null payload is
-    empty.  Only files named in the result belong to it; a task that ran twice
+    largest id is a response and the others revisit it; rows that share the
+    largest id are all responses.  A page without an id is always a response,
+    and its record gets a random id.  A null payload is empty.  Only files named in the result belong to it; a task that ran twice
     may leave another one.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -176,7 +180,8 @@ def read_records(index: DataFrame) -> DataFrame:
     """Fetch every record of an index by its offset.
 
     Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to,
-    payload``; the payload of a revisit is null.  A response whose payload does
+    payload``; the payload of a revisit is null, and so is the id of a page
+    that was written without one.  A response whose payload does
     not have the stated digest is an error.
     """
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,6 +211,6 @@ def _parse(data: bytes) -> tuple:
     payload = rest[:size] if response else None
     if response and payload_digest(payload) != digest:
         raise ValueError(f"{fields['WARC-Record-ID']}: the payload does not have its digest")
-    number = [int(fields[k].rstrip(">").rpartition(":")[2]) if k in fields else None
-              for k in ("WARC-Record-ID", "WARC-Refers-To")]
+    number = [int(urn.removeprefix(f"<{PAGE}").rstrip(">")) if urn.startswith(f"<{PAGE}") else None
+              for urn in (fields.get(k, "") for k in ("WARC-Record-ID", "WARC-Refers-To"))]
     return number[0], size, digest, fields["WARC-Type"], number[1], payload
