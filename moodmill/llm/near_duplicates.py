@@ -88,17 +88,18 @@ def _search_blocks(percent: int):
         def run(table: pa.Table) -> Iterator[pa.RecordBatch]:
             if table.num_rows < 2:
                 return
-            block, node, size, group = (table[c].to_numpy() for c in ("block", "node", "n_shingles", "component"))
+            block, node, size, own = (table[c].to_numpy() for c in ("block", "node", "n_shingles", "component"))
             part = table["part"].to_numpy()
             fresh = np.r_[True, (block[1:] != block[:-1]) | (part[1:] != part[:-1])]
-            group = np.unique(group, return_inverse=True)[1]
+            group = np.unique(own, return_inverse=True)[1]
             keys = np.frombuffer(b"".join(table["short_keys"].to_pylist()), np.uint32).reshape(-1, BANDS)
             later = np.arange(BANDS) >= table["band"].to_numpy()[:, None]
             for x, y in similar_pairs(np.cumsum(fresh), size, group, table["bitmap"].to_pylist(), percent):
                 new = ((keys[x] != keys[y]) | later[x]).all(1)  # else an earlier band has the pair
                 x, y = x[new], y[new]
-                pairs = np.unique(np.stack([np.minimum(node[x], node[y]), np.maximum(node[x], node[y])], 1), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+                x, y = np.where(node[x] < node[y], x, y), np.where(node[x] < node[y], y, x)
+                pairs = np.unique(np.stack([node[x], node[y], own[x], own[y]], 1), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs.T.copy()], ["a", "b", "of_a", "of_b"])
 
         for batch in batches:
             if not batch.num_rows:
@@ -119,7 +120,7 @@ def _search_blocks(percent: int):
 
 def _compare(percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keep the pairs whose full sets are similar enough."""
+        """The components of the pairs whose full sets are similar enough."""
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
@@ -131,10 +132,26 @@ def _compare(percent: int):
     return compare
 
 
-def join_components(known: DataFrame, links: DataFrame) -> DataFrame:
-    """``node, component`` after joining the components that the links ``a, b`` connect."""
-    stars = known.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return stage(connected_components(stars.union(links)), "components")
+def join_components(known: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``node, component`` after joining the components ``a, b`` that each link connects.
+
+    A node that ``known`` lacks is a component of its own.  Only components
+    take part in the search for connected ones, not all their nodes.
+    """
+    joined = connected_components(links)
+    if known is not None:
+        joined = stage(joined, "joined-components")
+        moved = known.join(joined.select(F.col("node").alias("component"), F.col("component").alias("new")), "component", "left")
+        joined = joined.join(known, "node", "left_anti").union(
+            moved.select("node", F.coalesce("new", "component").alias("component")))
+    return stage(joined, "components")
+
+
+def with_components(nodes: DataFrame, known: DataFrame | None) -> DataFrame:
+    """``nodes`` with the ``component`` of each, itself if ``known`` lacks it."""
+    if known is None:
+        return nodes.withColumn("component", F.col("node"))
+    return nodes.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -162,22 +179,25 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sets = stage(texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "node long, hashes binary"), "sets")
 
     def links(pairs: DataFrame) -> DataFrame:
+        """The components ``a, b`` of every pair of similar nodes."""
         full = (pairs.join(sets.withColumnRenamed("node", "a").withColumnRenamed("hashes", "x"), "a")
                 .join(sets.withColumnRenamed("node", "b").withColumnRenamed("hashes", "y"), "b"))
-        return full.select("a", "b", "x", "y").mapInArrow(_compare(percent), "a long, b long")
+        return full.select(F.col("of_a").alias("a"), F.col("of_b").alias("b"), "x", "y").mapInArrow(_compare(percent), "a long, b long")
 
     # Neighbours by size in several blocks, again between what they joined: most copies, in linear time.
     # Each round pairs nodes of about equal size anew.
-    known = docs.sparkSession.createDataFrame([], "node long, component long")
+    known = None
     for turn in count():
-        owned = rows.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        owned = with_components(rows, known)
         after = F.lead(F.struct("node", "n_shingles", "component")).over(
             Window.partitionBy("block").orderBy(F.floor(F.log2("n_shingles") * 4), F.xxhash64("node", F.lit(turn)), "node"))
         near = (owned.select("node", "n_shingles", "component", after.alias("next"))
                 .where("component <> next.component")
-                .select(F.least("node", "next.node").alias("a"), F.greatest("node", "next.node").alias("b"))
-                .groupBy("a", "b").agg(F.count("*").alias("bands")).where(F.col("bands") >= EARLY_BANDS))
-        near = stage(near.select("a", "b"), "neighbours")
+                .select(F.array_sort(F.array(F.struct("node", "component"), F.struct("next.node", "next.component"))).alias("pair"))
+                .groupBy(*[F.col("pair")[k][c].alias(name) for c, names in (("node", "ab"), ("component", ("of_a", "of_b")))
+                           for k, name in enumerate(names)])
+                .agg(F.count("*").alias("bands")).where(F.col("bands") >= EARLY_BANDS))
+        near = stage(near.drop("bands"), "neighbours")
         new = stage(links(near), "near-links")
         joined = new.count()
         if joined:
@@ -186,6 +206,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             break
 
     # All other pairs between different components of a block.
+    owned = with_components(rows, known)
     mixed = owned.groupBy("block").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     owned = owned.join(mixed.select("block"), "block", "left_semi")
     parts = F.ceil(F.col("nodes") / BLOCK_NODES)
@@ -196,12 +217,12 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     maps = maps.groupBy("node").agg(F.first("short_keys").alias("short_keys"), F.first("bitmap").alias("bitmap"))
     searched = (owned.select("block", "band", "part", "node", "n_shingles", "component").join(maps, "node")
                 .repartition("block", "part").sortWithinPartitions("block", "part")
-                .mapInArrow(_search_blocks(percent), "a long, b long"))
+                .mapInArrow(_search_blocks(percent), "a long, b long, of_a long, of_b long"))
     last = stage(links(stage(searched, "candidates")), "links")
     if not last.isEmpty():
         known = join_components(known, last)
 
-    labels = nodes.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labels = with_components(nodes, known)
     least = labels.groupBy("component").agg(F.min("id").alias("component_id"))
     labels = stage(labels.join(least, "component").select("node", "component_id"), "labels")
     linked = usable.select("id", "node", "n_shingles").join(labels, "node").select("id", "n_shingles", "component_id")
