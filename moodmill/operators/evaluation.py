@@ -11,6 +11,10 @@ negative) pairs ranked correctly with ties counting one half.
 
 from __future__ import annotations
 
+from fractions import Fraction
+from itertools import combinations
+
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -198,3 +202,49 @@ def threshold_pairs(df: DataFrame, true_col: str, score: str) -> DataFrame:
     # 4,851 rows.
     rank = F.row_number().over(Window.orderBy(F.desc("mean_f1"), "neg_pct", "pos_pct"))
     return scored.withColumn("is_best", rank == 1)
+
+
+def correct_shares(daily: DataFrame, matrix: DataFrame, counts: list[str], shares: list[str]) -> DataFrame:
+    """Add ``shares``: what the class ``counts`` of each row would be, in percent, without the classifier's errors.
+
+    ``matrix`` has the counts of ``confusion_matrix``.  The shares are those,
+    none negative and summing to 1, whose expected labels are nearest to the
+    observed ones.  With some classes at zero the nearest shares are a linear
+    function of the observed ones, so every choice of classes gives a
+    candidate, and the nearest valid one is taken.  The shares are NULL if the
+    errors cannot be told apart: a class has no rows, or the matrix is singular.
+    """
+    k = len(counts)
+    table = [[0] * k for _ in range(k)]
+    for row in matrix.collect():  # one row for each pair of classes
+        table[row[0]][row[1]] = row[2]
+    rates = np.array([[Fraction(n, sum(row)) if sum(row) else Fraction(0) for n in row] for row in table])
+    if _determinant(rates) == 0:
+        return daily.withColumns({name: F.lit(None).cast("double") for name in shares})
+    rates = rates.astype(float).T
+    total = sum((F.col(c) for c in counts), F.lit(0))
+    observed = [F.col(c) / total for c in counts]
+
+    def weighted(weights, start=0.0):
+        return sum((o * float(w) for o, w in zip(observed, weights)), F.lit(float(start)))
+
+    candidates = []
+    for size in range(1, k + 1):
+        for used in map(list, combinations(range(k), size)):
+            part = rates[:, used]
+            inverse = np.linalg.inv(np.block([[part.T @ part, np.ones((size, 1))], [np.ones((1, size)), 0.0]]))
+            solution = np.zeros((k, k + 1))  # factors of the observed shares, then a constant
+            solution[used] = np.hstack([inverse[:size, :size] @ part.T, inverse[:size, size:]])
+            error = rates @ solution - np.eye(k, k + 1)
+            distance = sum((F.pow(weighted(e[:-1], e[-1]), 2) for e in error), F.lit(0.0))
+            found = F.array(*[weighted(s[:-1], s[-1]) if s.any() else F.lit(0.0) for s in solution])
+            candidates.append(F.when(F.array_min(found) >= 0, F.struct(distance.alias("distance"), found.alias("shares"))))
+    best = F.array_min(F.array_compact(F.array(*candidates)))["shares"]
+    return daily.withColumns({name: F.round(best[i] * 100, 4) for i, name in enumerate(shares)})
+
+
+def _determinant(rows: np.ndarray):
+    """Exact, by the first row; for small matrices."""
+    if len(rows) == 1:
+        return rows[0, 0]
+    return sum((-1) ** j * rows[0, j] * _determinant(np.delete(rows[1:], j, 1)) for j in range(len(rows)))

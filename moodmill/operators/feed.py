@@ -211,3 +211,26 @@ def vocabulary_drift(posts: DataFrame, words_col: str, vocabulary: list[str]) ->
         F.count_if(known == 0).alias("unknown_posts"))
     share = F.try_divide(F.col("known_words").cast("double"), F.col("words"))
     return totals.select("day", "lang", "posts", "words", "known_words", share.alias("known_share"), "unknown_posts")
+
+
+def daily_terms(posts: DataFrame, words_col: str, k: int = 10, least: int = 3) -> DataFrame:
+    """The ``k`` words of each day that its posts use more than those of other days, from ``day`` and the words.
+
+    Words are ranked by the log-likelihood ratio of their shares of posts,
+    ties by the word.  A word counts once a post, and needs ``least`` posts on
+    the day.  Only counts per day and word are shuffled.
+    """
+    # The null term counts the posts themselves.
+    terms = F.array_append(F.array_distinct(F.array_compact(F.coalesce(words_col, F.array().cast("array<string>")))), F.lit(None))
+    counted = (posts.select("day", F.explode(terms).alias("term")).groupBy("day", "term").agg(F.count("*").alias("posts"))
+               .withColumn("other_posts", F.sum("posts").over(Window.partitionBy("term")) - F.col("posts")))
+    days = counted.where("term is null").select("day", F.col("posts").alias("n"), F.col("other_posts").alias("m"))
+    a, b, n, m = (F.col(c).cast("double") for c in ("posts", "other_posts", "n", "m"))
+    share = (a + b) / (n + m)
+    other = F.when(b > 0, b * F.ln(b / (m * share))).otherwise(0.0)
+    scored = (counted.where(F.col("term").isNotNull() & (F.col("posts") >= least)).join(days, "day")
+              .where(F.col("posts") * F.col("m") > F.col("other_posts") * F.col("n"))
+              .withColumn("score", 2 * (a * F.ln(a / (n * share)) + other)))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("score"), "term"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "day", "rank", "term", "posts", "other_posts", "score")

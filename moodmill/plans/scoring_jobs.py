@@ -3,12 +3,12 @@ and report sentiment by day, hashtag and monitored city."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodmill.functions.labels import sentiment_label
+from moodmill.functions.labels import label_three_class, sentiment_label
 from moodmill.functions.text import words
-from moodmill.operators import features, feed, filters
+from moodmill.operators import evaluation, features, feed, filters, topics
 from moodmill.operators.feed import label_counts, lower_tags, with_percentages
 from moodmill.plans import corpus_jobs, feed_jobs, session_jobs
 
@@ -46,6 +46,34 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.vocabulary_drift(posts, "words", terms)
 
 
+def subject_report(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    """Posts and class counts per day and subject of the scored feed, with the subject's share of the day.
+
+    Subjects come from the topic model of the stored posts; posts that it
+    knows no word of have none.
+    """
+    model, names = session_jobs.subject_model(spark, data_dir, k)
+    posts = topics.assign_topics(model, names, scored_feed(spark, data_dir, []), known_only=True)
+    counts = posts.groupBy(F.to_date("event_time").alias("day"), "subject").agg(*label_counts("label"))
+    return counts.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("day")))
+
+
+def complaint_terms_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The words that the negative posts of a day use more than those of other days: what people complain about."""
+    negative = scored_feed(spark, data_dir, []).where("label = 0")
+    return feed.daily_terms(negative.select(F.to_date("event_time").alias("day"), words("text").alias("words")), "words", k)
+
+
+def population_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sentiment shares of the feed, corrected for the errors that the model makes on the test corpus."""
+    tested = corpus_jobs.score_naive_bayes(spark, data_dir).where(F.col("label").isin(0, 2, 4)).select(
+        label_three_class("label").alias("true_class"), sentiment_label("p_positive").alias("predicted_class"))
+    shares = ["pct_negative", "pct_neutral", "pct_positive"]
+    daily = scored_feed(spark, data_dir, []).groupBy(F.to_date("event_time").alias("day")).agg(*label_counts("label"))
+    return evaluation.correct_shares(daily, evaluation.confusion_matrix(tested, "true_class", "predicted_class"),
+                                     ["negative", "neutral", "positive"], shares).select("day", "posts", *shares)
+
+
 def city_sentiment_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily class counts of scored feed posts per monitored city."""
     posts = scored_feed(spark, data_dir, ["place_full_name"])
@@ -154,3 +182,18 @@ SELECT day, lang, count(*) AS posts, sum(len(words))::BIGINT AS words, coalesce(
        count(*) FILTER (WHERE known IS NULL) AS unknown_posts
 FROM p LEFT JOIN k USING (post_id) GROUP BY 1, 2
 """
+
+COMPLAINT_TERMS_DAILY_SQL = r"""
+WITH p AS (SELECT post_id, CAST(event_time AS DATE) AS day, text FROM (""" + SCORED_FEED_SQL + r""") WHERE label = 0),
+d AS (SELECT day, count(*) AS n, (SELECT count(*) FROM p) - count(*) AS m FROM p GROUP BY 1),
+w AS (SELECT day, unnest(list_distinct(list_transform(regexp_extract_all(text, '[\p{L}\p{N}]+'),
+                                                      lambda v: lower(v)))) AS term FROM p),
+c AS (SELECT day, term, count(*) AS a FROM w GROUP BY 1, 2),
+o AS (SELECT *, (sum(a) OVER (PARTITION BY term) - a)::BIGINT AS b FROM c),
+s AS (SELECT o.*, 2 * (a * ln(a / (n * (a + b) / (n + m)))
+                       + CASE WHEN b > 0 THEN b * ln(b / (m * (a + b) / (n + m))) ELSE 0 END) AS score
+      FROM o JOIN d USING (day) WHERE a >= 3 AND a * m > b * n)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY round(score, 9) DESC, term) AS INTEGER) AS rank, term,
+       a AS posts, b AS other_posts, score
+FROM s QUALIFY rank <= 10
+"""

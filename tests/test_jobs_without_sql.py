@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.porter import stem
 from moodmill.functions.stopwords import stopword_list
-from moodmill.plans import corpus_jobs, model_jobs, session_jobs
+from moodmill.plans import corpus_jobs, model_jobs, scoring_jobs, session_jobs
 
 
 def test_stem_words_brute_force(spark, sf001):
@@ -88,3 +88,13 @@ def test_compare_models_ranks(spark, sf001):
     ordered = sorted(rows, key=lambda r: r.rank)
     assert [r.rank for r in ordered] == list(range(1, 7))
     assert all(a.auc >= b.auc for a, b in zip(ordered, ordered[1:]))
+
+
+def test_subject_report_adds_up_to_the_daily_counts(spark, sf001):
+    counts = ["posts", "negative", "neutral", "positive"]
+    report = scoring_jobs.subject_report(spark, sf001).toPandas()
+    daily = scoring_jobs.daily_sentiment_share_nb(spark, sf001).toPandas().set_index("day")[counts].sort_index()
+    by_day = report.groupby("day")
+    assert by_day[counts].sum().sort_index().equals(daily)
+    assert (by_day["share"].sum() - 1).abs().max() < 1e-9
+    assert not report.duplicated(["day", "subject"]).any() and report["subject"].nunique() <= 6

@@ -141,3 +141,40 @@ def test_relayed_posts_come_back_unchanged(spark):
     assert sorted(map(tuple, back.select(posts.columns).collect()), key=str) == sorted(map(tuple, wanted.collect()), key=str)
     for row in back.collect():
         assert set(json.loads(row["value"])) == set(posts.columns) and "\n" not in row["value"]
+
+
+def test_words_of_a_day_stand_out(spark):
+    days = [dt.date(2026, 3, 1), dt.date(2026, 3, 2)]
+    rows = ([(days[0], ["late", "late", "bus"])] * 5 + [(days[0], None)] * 5
+            + [(days[1], ["late"])] * 5 + [(days[1], ["rain", None])] * 2 + [(days[1], [])] * 83)
+    got = feed.daily_terms(spark.createDataFrame(rows, "day date, words array<string>"), "words").collect()
+    found = {(r["day"], r["term"]): (r["rank"], r["posts"], r["other_posts"], round(r["score"], 4)) for r in got}
+    assert set(found) == {(days[0], "late"), (days[0], "bus")}
+    assert found[days[0], "late"] == (2, 5, 5, 10.2165)
+    alone = spark.createDataFrame(rows[:10], "day date, words array<string>")
+    assert feed.daily_terms(alone, "words").collect() == []
+
+
+def test_corrected_shares_are_the_nearest_possible(spark):
+    rng = random.Random(3)
+
+    def matrix(rows):
+        return spark.createDataFrame([(i, j, n) for i, row in enumerate(rows) for j, n in enumerate(row)], "t int, p int, n long")
+
+    names, rates = ["x", "y", "z"], [[8, 1, 1], [2, 6, 2], [1, 1, 8]]
+    rows = [(47, 20, 33), (100, 0, 0), (0, 100, 0), (0, 0, 7)] + [tuple(rng.randint(0, 50) for _ in range(3)) for _ in range(30)]
+    counts = spark.createDataFrame(rows, "a long, b long, c long")
+    got = evaluation.correct_shares(counts, matrix(rates), ["a", "b", "c"], names).collect()
+    assert tuple(got[0])[3:] == (50, 20, 30)
+    grid = [(i / 100, j / 100, (100 - i - j) / 100) for i in range(101) for j in range(101 - i)]
+    for row in got:
+        seen = [n / sum(row[:3]) for n in row[:3]]
+
+        def distance(shares):
+            return sum((seen[j] - sum(s * rates[i][j] / 10 for i, s in enumerate(shares))) ** 2 for j in range(3))
+
+        shares = [s / 100 for s in row[3:]]
+        assert min(shares) >= 0 and abs(sum(shares) - 1) < 1e-5
+        assert distance(shares) <= min(map(distance, grid)) + 1e-6
+    for useless in ([[1, 1, 1], [2, 2, 2], [1, 0, 0]], [[0, 0, 0], [1, 2, 3], [3, 2, 1]]):
+        assert evaluation.correct_shares(counts, matrix(useless), ["a", "b", "c"], names).first()["x"] is None
