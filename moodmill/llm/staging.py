@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodmill.session import work_dir
@@ -103,10 +103,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(least, "u").select(F.explode(F.array(
             F.struct(F.col("u"), F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
         small = small.select("e.u", "e.v").where("u <> v").distinct()
-        seen = Observation()  # gathered while the links are written
-        edges = stage(small.observe(seen, F.count("*").alias("links"), F.sum(
-            F.xxhash64("u", "v").cast("decimal(38,0)")).alias("digest")), "links")
-        state = seen.get
+        edges = stage(small, "links")
+        # Not by an Observation: after one, Spark cannot send fitted models of this session to its tasks.
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             break
         before = state

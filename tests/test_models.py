@@ -2,6 +2,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from moodmill.llm.staging import connected_components
 from moodmill.operators import models
 from moodmill.plans import model_jobs, stream_jobs
 from moodmill.sources.models import load_model
@@ -96,3 +97,11 @@ def test_a_model_is_fitted_anew_when_its_table_changes(spark):
         return scored.first()["p_positive"]
 
     assert land("fine") == 0.5 and land("great") > 0.6
+
+
+def test_models_are_fitted_after_a_search_for_components(spark, sf0001, monkeypatch):
+    """A session that has joined links must still be able to fit and apply models."""
+    links = spark.createDataFrame([(1, 2), (2, 3), (5, 6)], "a long, b long")
+    assert {tuple(r) for r in connected_components(links).collect()} == {(1, 1), (2, 1), (3, 1), (5, 5), (6, 5)}
+    monkeypatch.setattr(model_jobs, "_PRODUCTION", {})
+    assert model_jobs.train_sentiment_model(spark, sf0001).count() == 1
