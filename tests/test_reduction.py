@@ -4,10 +4,11 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import PCA
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from moodmill.operators import reduction
+from moodmill.operators import models, reduction
 from moodmill.plans import corpus_jobs, feed_jobs, session_jobs
 from moodmill.session import work_dir
 from moodmill.sources.sessions import read_sessions, write_sessions
@@ -72,3 +73,20 @@ def test_subject_filter_keeps_all_columns(spark, sf001):
     assert chosen.columns == [*posts.columns, "subject"] and chosen.select("subject").distinct().count() == 1
     campaign = posts.where(F.array_contains("hashtags", "FlashDeal") & F.col("text").isNotNull())
     assert chosen.where(F.array_contains("hashtags", "FlashDeal")).count() > campaign.count() / 2
+
+
+def test_pca_stage_equals_sparks(spark):
+    rng = np.random.default_rng(2)
+    table = np.where(rng.random((200, 20)) < 0.3, rng.random((200, 20)) * np.linspace(3, 0.5, 20), 0)
+    df = spark.createDataFrame([(Vectors.dense(r) if i % 2 else Vectors.sparse(20, {int(j): float(r[j]) for j in np.flatnonzero(r)}),)
+                                for i, r in enumerate(table)], ["v"])
+    own, dense = (stage(k=6, inputCol="v", outputCol="p").fit(df) for stage in (reduction.SparsePCA, PCA))
+    assert np.allclose(np.abs(own.pc.toArray()), np.abs(dense.pc.toArray()), atol=1e-6)
+    assert np.allclose(own.explainedVariance, dense.explainedVariance) and own.transform(df).first()["p"].size == 6
+
+
+def test_large_tables_are_dealt_to_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", 10)
+    rows = spark.range(95).selectExpr("string(id) text", "id % 2 target")
+    assert models.deal_by_text(rows, 2).rdd.getNumPartitions() == 10
+    assert models.deal_by_text(rows.limit(15), 2).rdd.getNumPartitions() == 2
