@@ -90,3 +90,16 @@ def test_large_tables_are_dealt_to_more_partitions(spark, monkeypatch):
     rows = spark.range(95).selectExpr("string(id) text", "id % 2 target")
     assert models.deal_by_text(rows, 2).rdd.getNumPartitions() == 10
     assert models.deal_by_text(rows.limit(15), 2).rdd.getNumPartitions() == 2
+
+
+def test_a_pass_over_the_rows_takes_one_job_for_all_parts(spark):
+    """Training makes hundreds of passes, so a job for each part of the sum would cost more than the sum."""
+    rows = spark.range(0, 1000, 1, 8)
+    spark.sparkContext.setJobGroup("one pass", "sum of all rows")
+    try:
+        total = reduction.sum_rows(rows, 2, lambda batch: np.array([len(batch), batch.to_numpy().sum()]))
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("one pass")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert total.tolist() == [1000, 499_500]
+    assert len(jobs) <= 2  # the shuffle before it may count as one
