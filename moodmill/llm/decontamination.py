@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from moodmill.llm.staging import ROW, free_name, stage_numbered
 from moodmill.llm.wordhash import text_buffer, word_hashes
+from moodmill.session import bound_batches
 
 PASSAGE = 32
 HALF = PASSAGE // 2
@@ -270,6 +271,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     benchmark is the query set: it is read in blocks of about
     ``PIECES_AT_ONCE`` passages, each of which searches all documents.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     answer = F.col(answer_col) if answer_col else F.lit(None)
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"),

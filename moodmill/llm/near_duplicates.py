@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from moodmill.llm.signature_tree import bitmap, bitmap_bytes, similar_pairs
 from moodmill.llm.staging import ROW, connected_components, free_name, stage, stage_numbered
 from moodmill.llm.wordhash import mix, shingle_sets
+from moodmill.session import bound_batches
 
 BANDS = 24
 ROWS_AT_ONCE = 1000
@@ -164,6 +165,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     one component, however often they occur; a null id takes no part and has a
     null component.  Columns other than the two named ones are ignored.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = stage(texts.mapInArrow(
         _signatures, "id long, node long, n_shingles long, bands array<long>, short_keys binary, bitmap binary"), "signatures")
@@ -199,10 +201,11 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 .agg(F.count("*").alias("bands")).where(F.col("bands") >= EARLY_BANDS))
         near = stage(near.drop("bands"), "neighbours")
         new = stage(links(near), "near-links")
-        joined = new.count()
+        pairs, joined = near.select(F.lit(0).alias("similar")).union(new.select(F.lit(1))).agg(
+            F.count_if(F.col("similar") == 0), F.count_if(F.col("similar") == 1)).first()
         if joined:
             known = join_components(known, new)
-        if joined * 100 <= near.count():  # the search below finds the rest
+        if joined * 100 <= pairs:  # the search below finds the rest
             break
 
     # All other pairs between different components of a block.

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from moodmill.llm.sampling import sample_per_class
 from moodmill.llm.staging import stage
 from moodmill.llm.wordhash import text_buffer, word_hashes
+from moodmill.session import bound_batches
 
 STATISTICS = ["log_bytes", "words", "mean_word", "distinct_words", "repeated_windows", "repeated_lines",
               "words_per_line", "upper_share", "digit_share", "symbol_share", "mark_share", "other_share"]
@@ -116,6 +117,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     With labels of fewer than two classes the ensemble has no rules and
     scores the share of good rows (0.5 without labels).
     """
+    bound_batches(docs.sparkSession)
     labels = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("label"))
     counts = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     if len(counts) < 2:
@@ -144,6 +146,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
 def score_quality(docs: DataFrame, model: RuleEnsemble, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """``docs`` with the probability that each whole text is good; a null text scores like an empty one."""
+    bound_batches(docs.sparkSession)
     name = "text statistics"
     return docs.withColumn(name, statistics_of(F.col(text_col))).withColumn(
         score_col, model.score(f"`{name}`")).drop(name)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.llm.staging import stage
+from moodmill.session import bound_batches
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
 #: Tokenizers that this worker has loaded, by version.
@@ -53,6 +54,7 @@ def count_tokens(docs: DataFrame, model: bytes, cache_path: str, id_col: str = "
     serve many tokenizers and tables.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     version = tokenizer_digest(model)
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache_path)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 SHINGLE_WORDS = 5
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
